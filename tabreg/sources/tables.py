@@ -42,3 +42,19 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text})
 
+
+
+def read_predictions(spark: SparkSession, paths: dict[str, str], sep: str = ";") -> DataFrame:
+    """Stacks saved out-of-fold prediction files, one per run, tagging each with its run name.
+
+    Files are CSV with a header (a leading byte-order mark is tolerated);
+    columns are matched by name, so runs may order them differently.
+    """
+    out = None
+    for model, path in paths.items():
+        df = spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path)
+        df = df.toDF(*[c.lstrip("﻿") for c in df.columns]).withColumn("model", F.lit(model))
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("no prediction files given")
+    return out
