@@ -32,19 +32,31 @@ def guard_expr(rule: StructuralRule) -> Column:
     return expr
 
 
-def fill_structural(df: DataFrame, rules=STRUCTURAL_RULES) -> DataFrame:
-    """Label a null as an absent object only where the guard holds; other values stay."""
-    repl = {}
+def fill_structural_exprs(rules=STRUCTURAL_RULES) -> dict[str, Column]:
+    """Per rule column: the null replaced by the label where the guard holds."""
+    out = {}
     for rule in rules:
         if rule.label is None:
             continue
         for c in rule.columns:
-            if c in df.columns:
-                repl[c] = F.when(F.col(c).isNull() & F.coalesce(guard_expr(rule), F.lit(False)),
-                                 F.lit(rule.label)).otherwise(F.col(c))
+            out[c] = F.when(F.col(c).isNull() & F.coalesce(guard_expr(rule), F.lit(False)),
+                            F.lit(rule.label)).otherwise(F.col(c))
+    return out
+
+
+def fill_structural(df: DataFrame, rules=STRUCTURAL_RULES) -> DataFrame:
+    """Label a null as an absent object only where the guard holds; other values stay."""
+    repl = {c: e for c, e in fill_structural_exprs(rules).items() if c in df.columns}
     return df.withColumns(repl) if repl else df
 
 
+def log1p_exprs(columns) -> dict[str, Column]:
+    """ln(1 + x) per column; nulls pass; a negative value fails the job."""
+    return {c: F.when(F.col(c) < 0, F.raise_error(F.concat(F.lit(f"negative value in {c}: "),
+                                                           F.col(c).cast("string"))))
+            .otherwise(F.log1p(F.col(c))) for c in columns}
+
+
 def log1p_columns(df: DataFrame, columns) -> DataFrame:
     """ln(1 + x) of the columns; nulls pass; a negative value fails the job.
 
@@ -53,9 +65,7 @@ def log1p_columns(df: DataFrame, columns) -> DataFrame:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"log1p columns not in table: {missing}")
-    return df.withColumns({
-        c: F.when(F.col(c) < 0, F.raise_error(F.concat(F.lit(f"negative value in {c}: "), F.col(c).cast("string"))))
-        .otherwise(F.log1p(F.col(c))) for c in columns})
+    return df.withColumns(log1p_exprs(columns))
 
 
 def training_groups(df: DataFrame, fold: str = "fold", n_folds: int = 5, name: str = "_g") -> DataFrame:
@@ -185,20 +195,25 @@ class LinearRecipe:
         """Row-wise steps before statistics: log1p, then structural labels."""
         return fill_structural(log1p_columns(df, [c for c in self.log1p if c in df.columns]), self.rules)
 
-    def columns(self) -> list[Column]:
-        """Design columns as expressions over a prepared row, in slot order."""
+    def columns(self, raw: bool = False) -> list[Column]:
+        """Design columns in slot order, over a prepared row (or a raw one with ``raw``)."""
+        src = {**log1p_exprs(self.log1p), **fill_structural_exprs(self.rules)} if raw else {}
         out = []
         for c in self.numeric:
             mean, sd = self.moments[c]
-            x = F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c]))
+            x = F.coalesce(src.get(c, F.col(c)).cast("double"), F.lit(self.medians[c]))
             out.append((x - F.lit(mean)) / F.lit(sd if sd else 1.0))
         for c in self.categorical:
-            v = F.coalesce(F.col(c), F.lit(self.modes.get(c)))
+            v = F.coalesce(src.get(c, F.col(c)), F.lit(self.modes.get(c)))
             levels = self.vocab.get(c, [])
             kept = levels[1:] if self.drop_first else levels
             out += [F.coalesce((v == F.lit(lvl)).cast("double"), F.lit(0.0)) for lvl in kept]
         return out
 
+    def columns_raw(self) -> list[Column]:
+        """Design columns as expressions over a raw row (log1p and labels inline)."""
+        return self.columns(raw=True)
+
     def design(self, df: DataFrame, keep: list[str], name: str = "features") -> DataFrame:
         """``keep`` columns plus the design vector (after ``prepare``)."""
         from pyspark.ml.functions import array_to_vector
