@@ -214,6 +214,31 @@ class LinearRecipe:
         """Design columns as expressions over a raw row (log1p and labels inline)."""
         return self.columns(raw=True)
 
+    def prepared_columns(self) -> list[Column]:
+        """Each used source column once, fully prepared: log1p, labels, then median or mode fill."""
+        src = {**log1p_exprs(self.log1p), **fill_structural_exprs(self.rules)}
+        out = [F.coalesce(src.get(c, F.col(c)).cast("double"), F.lit(self.medians[c])).alias(c) for c in self.numeric]
+        out += [F.coalesce(src.get(c, F.col(c)), F.lit(self.modes.get(c))).alias(c) for c in self.categorical]
+        return out
+
+    def design_from_prepared(self) -> list[Column]:
+        """Design columns over the output of ``prepared_columns`` (small expressions only)."""
+        out = []
+        for c in self.numeric:
+            mean, sd = self.moments[c]
+            out.append((F.col(c) - F.lit(mean)) / F.lit(sd if sd else 1.0))
+        for c in self.categorical:
+            levels = self.vocab.get(c, [])
+            kept = levels[1:] if self.drop_first else levels
+            out += [F.coalesce((F.col(c) == F.lit(lvl)).cast("double"), F.lit(0.0)) for lvl in kept]
+        return out
+
+    def design_array(self, df: DataFrame, keep: list[str], name: str = "_x") -> DataFrame:
+        """``keep`` columns and the design as ``array<double>``, in two narrow projections."""
+        prepared = df.select(*keep, *self.prepared_columns())
+        arr = F.array(*self.design_from_prepared()) if self.slots else F.array().cast("array<double>")
+        return prepared.select(*keep, arr.alias(name))
+
     def design(self, df: DataFrame, keep: list[str], name: str = "features") -> DataFrame:
         """``keep`` columns plus the design vector (after ``prepare``)."""
         from pyspark.ml.functions import array_to_vector
@@ -223,16 +248,79 @@ class LinearRecipe:
         return p.select(*keep, vec.alias(name))
 
 
+def fit_numeric_stats(df: DataFrame, columns, group: str | None = None
+                      ) -> tuple[dict[int, dict[str, float]], dict[int, dict[str, tuple[float, float]]]]:
+    """Medians, and mean and population sd after median imputation, in one pass.
+
+    The imputed moments follow from the non-null ones exactly: the n0 filled
+    values all equal the median m, so mean = (n1 mean1 + n0 m) / n and
+    M2 = M2_1 + n1 n0 / n * (mean1 - m)^2 (the parallel-variance merge).
+    """
+    columns = list(columns)
+    if not columns:
+        return {}, {}
+    d, g = _groups(df, group)
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in columns:
+        aggs += [F.median(F.col(c)).alias(f"md_{c}"), F.count(F.col(c)).alias(f"n_{c}"),
+                 F.avg(F.col(c)).alias(f"m_{c}"), F.var_pop(F.col(c)).alias(f"v_{c}")]
+    medians, moments = {}, {}
+    for r in d.groupBy(g).agg(*aggs).collect():
+        n = r["_n"]
+        med, mom = {}, {}
+        for c in columns:
+            m = 0.0 if r[f"md_{c}"] is None else float(r[f"md_{c}"])
+            n1 = r[f"n_{c}"] or 0
+            n0 = n - n1
+            if n1 == 0:
+                mean, var = m, 0.0
+            else:
+                m1, v1 = float(r[f"m_{c}"]), float(r[f"v_{c}"] or 0.0)
+                mean = (n1 * m1 + n0 * m) / n
+                var = (n1 * v1 + n1 * n0 / n * (m1 - m) ** 2) / n
+            sd = var ** 0.5
+            med[c] = m
+            mom[c] = (mean, sd if sd > 0 else 1.0)
+        medians[r[g]], moments[r[g]] = med, mom
+    return medians, moments
+
+
+def fit_category_stats(df: DataFrame, columns, group: str | None = None
+                       ) -> tuple[dict[int, dict[str, str | None]], dict[int, dict[str, list[str]]]]:
+    """Modes (ties to the smallest) and sorted vocabularies from one grouped count.
+
+    The counts table is bounded by groups x columns x levels.
+    """
+    columns = list(columns)
+    if not columns:
+        return {}, {}
+    d, g = _groups(df, group)
+    long = d.select(g, F.inline(F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).alias("v")) for c in columns])))
+    counts = long.where(F.col("v").isNotNull()).groupBy(g, "f", "v").agg(F.count(F.lit(1)).alias("n")).collect()
+    modes: dict[int, dict[str, str | None]] = {}
+    vocab: dict[int, dict[str, list[str]]] = {}
+    best: dict[tuple, tuple] = {}
+    for r in counts:
+        gk, f, v, n = r[g], r["f"], r["v"], r["n"]
+        vocab.setdefault(gk, {c: [] for c in columns})[f].append(v)
+        key = (gk, f)
+        if key not in best or (-n, v) < best[key]:
+            best[key] = (-n, v)
+    for gk, per in vocab.items():
+        for c in per:
+            per[c].sort()
+        modes[gk] = {c: best[(gk, c)][1] if (gk, c) in best else None for c in columns}
+    return modes, vocab
+
+
 def fit_linear_recipes(df: DataFrame, numeric, categorical, log1p, group: str | None = None,
                        rules=STRUCTURAL_RULES, drop_first: bool = True) -> dict[int, LinearRecipe]:
-    """Fit the linear recipe once per group in three aggregation jobs."""
+    """Fit the linear recipe once per group in two aggregation jobs."""
     numeric, categorical = list(numeric), list(categorical)
     prepared = fill_structural(log1p_columns(df, [c for c in log1p if c in df.columns]), rules)
-    prepared = prepared.select(*( [group] if group else []), *numeric, *categorical)
-    medians = fit_medians(prepared, numeric, group)
-    moments = fit_moments(prepared, numeric, medians, group)
-    modes = fit_modes(prepared, categorical, group)
-    vocab = fit_vocabulary(prepared, categorical, group)
+    prepared = prepared.select(*([group] if group else []), *numeric, *categorical)
+    medians, moments = fit_numeric_stats(prepared, numeric, group)
+    modes, vocab = fit_category_stats(prepared, categorical, group)
     groups = sorted(set(medians) | set(modes) | set(vocab))
     out = {}
     for g in groups:

@@ -211,8 +211,7 @@ def fit_by_group(rows: DataFrame, recipes: dict[int, LinearRecipe], penalties: l
     """
     parts = None
     for g, rec in sorted(recipes.items()):
-        arr = F.array(*rec.columns_raw()) if rec.slots else F.array().cast("array<double>")
-        part = rows.where(F.col(group) == g).select(F.col(group), F.col(target_log), arr.alias("_x"))
+        part = rec.design_array(rows.where(F.col(group) == g), [group, target_log])
         parts = part if parts is None else parts.unionByName(part)
     grams = gram_by_group(parts, group, target_log, "_x")
     out = {}

@@ -92,19 +92,19 @@ class TableSpec:
     target: str = "SalePrice"
     exclude: tuple[str, ...] = field(default_factory=tuple)
 
-    def features(self, df: DataFrame) -> list[str]:
+    def _kept(self, df: DataFrame):
+        # Columns starting with "_" are working columns of the operators, never features.
         drop = {self.key, self.target, *self.exclude}
-        return [f.name for f in df.schema.fields if f.name not in drop]
+        return [f for f in df.schema.fields if f.name not in drop and not f.name.startswith("_")]
+
+    def features(self, df: DataFrame) -> list[str]:
+        return [f.name for f in self._kept(df)]
 
     def numeric(self, df: DataFrame) -> list[str]:
-        drop = {self.key, self.target, *self.exclude}
-        return [f.name for f in df.schema.fields
-                if f.name not in drop and isinstance(f.dataType, NumericType)]
+        return [f.name for f in self._kept(df) if isinstance(f.dataType, NumericType)]
 
     def categorical(self, df: DataFrame) -> list[str]:
-        drop = {self.key, self.target, *self.exclude}
-        return [f.name for f in df.schema.fields
-                if f.name not in drop and not isinstance(f.dataType, NumericType)]
+        return [f.name for f in self._kept(df) if not isinstance(f.dataType, NumericType)]
 
     def without(self, columns) -> "TableSpec":
         return TableSpec(self.key, self.target, tuple(dict.fromkeys((*self.exclude, *columns))))
