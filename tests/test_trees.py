@@ -1,0 +1,29 @@
+"""Tree scorer and patience rule on small rows built by the test."""
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from tabreg.operators import trees
+
+
+def test_patience_rule():
+    assert trees.best_iteration([0.32, 0.24, 0.26], 200) == 2
+    assert trees.best_iteration([0.33, 0.25, 0.22], 200) == 3
+    assert trees.best_iteration([0.5, 0.4, 0.45, 0.44, 0.1], 2) == 2
+    assert trees.best_iteration([0.5, float("nan"), 0.4], 5) == 3
+
+
+def test_truncated_prediction_equals_model_with_all_trees(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(300, 3))
+    y = x[:, 0] * 2 + (x[:, 1] > 0) + rng.normal(scale=0.1, size=300)
+    df = spark.createDataFrame([(float(a), float(b), float(c), float(t)) for (a, b, c), t in zip(x, y)],
+                               "a double, b double, c double, _y double")
+    d = df.select("_y", array_to_vector(F.array("a", "b", "c")).alias("features"))
+    model = trees.boosting(6, 3, 0.2).fit(d)
+    got = model.transform(d).select("prediction", trees.truncated_prediction(model, "features", 6).alias("mine"))
+    diff = got.agg(F.max(F.abs(F.col("prediction") - F.col("mine")))).first()[0]
+    assert diff < 1e-9
+    fewer = d.select(trees.truncated_prediction(model, "features", 2).alias("p")).agg(F.avg("p")).first()[0]
+    assert fewer is not None
