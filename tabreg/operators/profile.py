@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from tabreg.functions.exprs import adjusted_skew, broadcast_if_small, pearson, unpivot_columns, valid_positive
 from tabreg.spec import HOMES, PROFILE_ONLY_RULES, STRUCTURAL_RULES, StructuralRule, TableSpec
-from tabreg.operators.features import guard_expr, fill_structural
+from tabreg.operators.features import fill_structural, fit_category_stats, guard_expr, position_expr
 
 
 def _with_log_target(dev: DataFrame, spec: TableSpec) -> DataFrame:
@@ -269,24 +269,34 @@ def eta_squared(dev: DataFrame, spec: TableSpec = HOMES, missing: str = "Missing
 def cramers_v_matrix(dev: DataFrame, spec: TableSpec = HOMES, missing: str = "Missing") -> DataFrame:
     """Bias-corrected Cramér's V of every unordered pair of categorical features.
 
-    Each row emits its value pairs in-row (two lateral explodes), and one
-    grouped count with partial aggregation builds all contingency tables;
-    margins come from windows over the (small) cell table.  chi2 uses
-    n * (sum O^2 / (row * col) - 1), which needs no empty cells.
+    Each value is first replaced by its level number (vocabularies are small
+    fitted state), so a contingency cell is one packed ``long``:
+    ``((i * p + j) * L + level_i) * L + level_j``.  Each row emits its pairs
+    in-row (two position explodes), and one grouped count with partial
+    aggregation builds all tables; margins come from windows over the small
+    cell table.  chi2 = n * (sum O^2 / (row * col) - 1) needs no empty cells.
     """
     cats = sorted(spec.categorical(dev))
-    arr = F.array(*[F.struct(F.lit(c).alias("f"), F.coalesce(F.col(c), F.lit(missing)).alias("v")) for c in cats])
-    one = dev.select(arr.alias("arr"))
-    pairs = (one.select(F.explode("arr").alias("x"), "arr")
-             .select("x", F.explode(F.filter("arr", lambda e: e["f"] > F.col("x")["f"])).alias("y")))
-    cells = (pairs.groupBy(F.col("x.f").alias("fa"), F.col("y.f").alias("fb"), F.col("x.v").alias("va"),
-                           F.col("y.v").alias("vb"))
-             .agg(F.count(F.lit(1)).alias("o")))
-    row = F.sum("o").over(Window.partitionBy("fa", "fb", "va"))
-    col = F.sum("o").over(Window.partitionBy("fa", "fb", "vb"))
-    per = (cells.select("fa", "fb", "va", "vb", "o", row.alias("rt"), col.alias("ct"))
-           .groupBy("fa", "fb").agg(F.sum("o").alias("n"), F.sum(F.col("o") ** 2 / (F.col("rt") * F.col("ct"))).alias("s"),
-                                    F.count_distinct("va").alias("r"), F.count_distinct("vb").alias("c")))
+    p = len(cats)
+    filled = dev.select(*[F.coalesce(F.col(c), F.lit(missing)).alias(c) for c in cats])
+    vocab = fit_category_stats(filled, cats)[1].get(0, {c: [] for c in cats})
+    width = max([len(v) for v in vocab.values()] + [1]) + 1
+    codes = F.array(*[F.coalesce(position_expr(F.col(c), vocab.get(c, [])), F.lit(0)).cast("long") for c in cats])
+    one = filled.select(codes.alias("a"))
+    first = one.select(F.posexplode("a").alias("i", "va"), "a")
+    rest = F.slice("a", F.col("i") + 2, F.lit(p) - F.col("i") - 1)
+    pairs = first.select("i", "va", F.posexplode(rest).alias("k", "vb"))
+    j = F.col("i") + 1 + F.col("k")
+    key = ((F.col("i").cast("long") * p + j) * width + F.col("va")) * width + F.col("vb")
+    cells = pairs.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("o"))
+    pair = F.floor(F.col("key") / (width * width)).cast("long")
+    cells = cells.select(pair.alias("pair"), (F.floor(F.col("key") / width) % width).alias("va"),
+                         (F.col("key") % width).alias("vb"), "o")
+    row = F.sum("o").over(Window.partitionBy("pair", "va"))
+    col = F.sum("o").over(Window.partitionBy("pair", "vb"))
+    per = (cells.select("pair", "va", "vb", "o", row.alias("rt"), col.alias("ct"))
+           .groupBy("pair").agg(F.sum("o").alias("n"), F.sum(F.col("o") ** 2 / (F.col("rt") * F.col("ct"))).alias("s"),
+                                F.count_distinct("va").alias("r"), F.count_distinct("vb").alias("c")))
     n = F.col("n").cast("double")
     chi2 = n * (F.col("s") - 1)
     phi2 = F.greatest(F.lit(0.0), chi2 / n - (F.col("r") - 1) * (F.col("c") - 1) / (n - 1))
@@ -295,11 +305,11 @@ def cramers_v_matrix(dev: DataFrame, spec: TableSpec = HOMES, missing: str = "Mi
     den = F.least(rr - 1, cc - 1)
     v = F.when((n >= 2) & (den > 0), F.sqrt(phi2 / den)).otherwise(F.lit(0.0))
     # All pairs exist even for an empty input: fill absent pairs with 0.
-    names = dev.sparkSession.createDataFrame([(a, b) for i, a in enumerate(cats) for b in cats[i + 1:]],
-                                             "feature_a string, feature_b string")
-    got = per.select(F.col("fa").alias("feature_a"), F.col("fb").alias("feature_b"), v.alias("v"))
-    return names.join(got, ["feature_a", "feature_b"], "left").select(
-        "feature_a", "feature_b", F.coalesce("v", F.lit(0.0)).alias("v"))
+    names = dev.sparkSession.createDataFrame(
+        [(i * p + jj, a, b) for i, a in enumerate(cats) for jj, b in enumerate(cats) if jj > i],
+        "pair long, feature_a string, feature_b string")
+    got = per.select("pair", v.alias("v"))
+    return names.join(got, "pair", "left").select("feature_a", "feature_b", F.coalesce("v", F.lit(0.0)).alias("v"))
 
 
 def skew_comparison(dev: DataFrame, columns: tuple[str, ...]) -> DataFrame:
