@@ -66,10 +66,18 @@ def duplicate_counts(dev: DataFrame, spec: TableSpec = HOMES) -> DataFrame:
                       (n - F.col("d_feat")).cast("bigint").alias("features_only"))
 
 
+def decimal_text(x) -> "F.Column":
+    """A number as plain decimal text ('65.0', '10000000.0'), never in exponent form."""
+    x = x.cast("double")
+    whole = (x == F.floor(x)) & (F.abs(x) < 1e15)
+    return F.when(whole, F.concat(F.floor(x).cast("bigint").cast("string"), F.lit(".0"))).otherwise(x.cast("string"))
+
+
 def _value_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """Long form with the value as text and, for numbers, also as a double."""
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
-    arr = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"),
+    arr = F.array(*[F.struct(F.lit(c).alias("feature"),
+                             (decimal_text(F.col(c)) if c in numeric else F.col(c)).alias("value"),
                              (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("num"))
                     for c in columns])
     return df.select(F.inline(arr))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tabreg.plans import saved_runs, saved_runs_sql, splits, splits_sql, transforms, transforms_sql
+from tabreg.plans import reports, reports_sql, saved_runs, saved_runs_sql, splits, splits_sql, transforms, transforms_sql
 from tests.oracle import assert_frames_match, duck
 
 CASES = [
@@ -34,6 +34,24 @@ CASES = [
     (transforms.standardize_target, transforms_sql.STANDARDIZE_TARGET_SQL),
     (transforms.category_index, transforms_sql.CATEGORY_INDEX_SQL),
     (transforms.one_hot_drop_first, transforms_sql.ONE_HOT_DROP_FIRST_SQL),
+    (reports.table_overview, reports_sql.TABLE_OVERVIEW_SQL),
+    (reports.duplicate_counts, reports_sql.DUPLICATE_COUNTS_SQL),
+    (reports.missing_summary, reports_sql.MISSING_SUMMARY_SQL),
+    (reports.describe_target, reports_sql.DESCRIBE_TARGET_SQL),
+    (reports.iqr_summary, reports_sql.IQR_SUMMARY_SQL),
+    (reports.iqr_outliers, reports_sql.IQR_OUTLIERS_SQL),
+    (reports.crosstab_margins, reports_sql.CROSSTAB_MARGINS_SQL),
+    (reports.group_summary, reports_sql.GROUP_SUMMARY_SQL),
+    (reports.target_correlations, reports_sql.TARGET_CORRELATIONS_SQL),
+    (reports.eta_squared, reports_sql.ETA_SQUARED_SQL),
+    (reports.skew_comparison, reports_sql.SKEW_COMPARISON_SQL),
+    (reports.numeric_profile, reports_sql.NUMERIC_PROFILE_SQL),
+    (reports.histogram, reports_sql.HISTOGRAM_SQL),
+    (reports.box_stats, reports_sql.BOX_STATS_SQL),
+    (reports.price_per_sqft_by_neighborhood, reports_sql.PRICE_PER_SQFT_SQL),
+    (reports.near_constant, reports_sql.NEAR_CONSTANT_SQL),
+    (reports.true_missing_summary, reports_sql.TRUE_MISSING_SUMMARY_SQL),
+    (reports.value_counts, reports_sql.VALUE_COUNTS_SQL),
 ]
 
 
