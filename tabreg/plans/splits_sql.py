@@ -4,6 +4,8 @@ The hash rank is ``('0x' || substr(md5('12648430:<purpose>:' || Id), 1, 15))::BI
 DuckDB ranks all keys with one window, which is fine for a test.
 """
 
+from tabreg.plans.transforms_sql import _CATEGORICAL
+
 # Distinct sale Ids ranked by the holdout hash; the first ceil(n/5) are held out.
 HOLDOUT_CTE = """
 ids AS (SELECT DISTINCT Id FROM homes WHERE Id IS NOT NULL),
@@ -65,3 +67,26 @@ SELECT DISTINCT Id, 'basement_exposure' AS rule FROM dev WHERE BsmtExposure IS N
 UNION
 SELECT DISTINCT Id, 'masonry' FROM dev WHERE MasVnrType IS NULL OR MasVnrArea IS NULL
 """
+
+VALIDATE_SPLIT_SQL = "WITH" + FOLDS_CTE + """,
+excluded AS (SELECT DISTINCT f.Id FROM outlier_flags f JOIN held h USING (Id) WHERE NOT h.holdout),
+tags AS (SELECT Id, (SELECT count(*) FROM held x WHERE x.Id = i.Id AND x.holdout)
+                    + (SELECT count(*) FROM excluded e WHERE e.Id = i.Id)
+                    + (SELECT count(*) FROM folds f WHERE f.Id = i.Id) AS sets FROM ids i)
+SELECT (SELECT count(*) FROM ids)::BIGINT AS input_ids, (SELECT count(*) FROM held WHERE holdout)::BIGINT AS holdout_ids,
+       (SELECT count(*) FROM excluded)::BIGINT AS excluded_ids, (SELECT count(*) FROM folds)::BIGINT AS fold_ids,
+       count(*) FILTER (WHERE sets > 1)::BIGINT AS overlap_ids, count(*) FILTER (WHERE sets = 0)::BIGINT AS missing_ids,
+       count(*) FILTER (WHERE sets <> 1) = 0 AS passed
+FROM tags
+"""
+
+UNDOCUMENTED_CODES_SQL = f"""
+WITH h AS (SELECT 'homes' AS "table", column_name, value FROM (SELECT {_CATEGORICAL} FROM homes)
+           UNPIVOT (value FOR column_name IN ({_CATEGORICAL}))),
+l AS (SELECT 'listings' AS "table", column_name, value FROM (SELECT {_CATEGORICAL} FROM listings)
+      UNPIVOT (value FOR column_name IN ({_CATEGORICAL}))),
+v AS (SELECT * FROM h UNION ALL SELECT * FROM l)
+SELECT "table", column_name, value, count(*)::BIGINT AS rows FROM v
+WHERE NOT EXISTS (SELECT 1 FROM code_book b WHERE b.column_name = v.column_name AND b.code = v.value)
+GROUP BY ALL
+"""

@@ -95,3 +95,66 @@ WITH v AS (SELECT Id, SalePrice, ln(SalePrice) AS y FROM homes WHERE SalePrice >
 m AS (SELECT avg(y) AS mu, stddev_pop(y) AS sd FROM v)
 SELECT DISTINCT Id, SalePrice, (y - mu) / sd AS target_z FROM v, m
 """
+
+_NUMERIC_LIST = ("LotFrontage", "LotArea", "OverallQual", "OverallCond", "YearBuilt", "YearRemodAdd", "MasVnrArea",
+                 "BsmtFinSF1", "BsmtFinSF2", "BsmtUnfSF", "TotalBsmtSF", "FirstFlrSF", "SecondFlrSF", "LowQualFinSF",
+                 "GrLivArea", "BsmtFullBath", "BsmtHalfBath", "FullBath", "HalfBath", "BedroomAbvGr", "KitchenAbvGr",
+                 "TotRmsAbvGrd", "Fireplaces", "GarageYrBlt", "GarageCars", "GarageArea", "WoodDeckSF", "OpenPorchSF",
+                 "EnclosedPorch", "ThreeSsnPorch", "ScreenPorch", "PoolArea", "MiscVal", "MoSold", "YrSold")
+
+LOG1P_FEATURES_SQL = """
+SELECT Id, ln(1 + LotArea) AS LotArea, ln(1 + LotFrontage) AS LotFrontage, ln(1 + FirstFlrSF) AS FirstFlrSF,
+       ln(1 + GrLivArea) AS GrLivArea
+FROM listings
+"""
+
+FILL_STRUCTURAL_SQL = """
+SELECT Id,
+  CASE WHEN PoolQC IS NULL AND coalesce(PoolArea = 0, false) THEN 'NoPool' ELSE PoolQC END AS PoolQC,
+  CASE WHEN FireplaceQu IS NULL AND coalesce(Fireplaces = 0, false) THEN 'NoFireplace' ELSE FireplaceQu END
+    AS FireplaceQu,
+  CASE WHEN GarageType IS NULL AND coalesce(GarageCars = 0 AND GarageArea = 0, false) THEN 'NoGarage'
+       ELSE GarageType END AS GarageType,
+  CASE WHEN GarageFinish IS NULL AND coalesce(GarageCars = 0 AND GarageArea = 0, false) THEN 'NoGarage'
+       ELSE GarageFinish END AS GarageFinish,
+  CASE WHEN GarageQual IS NULL AND coalesce(GarageCars = 0 AND GarageArea = 0, false) THEN 'NoGarage'
+       ELSE GarageQual END AS GarageQual,
+  CASE WHEN GarageCond IS NULL AND coalesce(GarageCars = 0 AND GarageArea = 0, false) THEN 'NoGarage'
+       ELSE GarageCond END AS GarageCond,
+  CASE WHEN BsmtQual IS NULL AND coalesce(TotalBsmtSF = 0, false) THEN 'NoBasement' ELSE BsmtQual END AS BsmtQual,
+  CASE WHEN BsmtCond IS NULL AND coalesce(TotalBsmtSF = 0, false) THEN 'NoBasement' ELSE BsmtCond END AS BsmtCond,
+  CASE WHEN BsmtExposure IS NULL AND coalesce(TotalBsmtSF = 0, false) THEN 'NoBasement' ELSE BsmtExposure END
+    AS BsmtExposure,
+  CASE WHEN BsmtFinType1 IS NULL AND coalesce(TotalBsmtSF = 0, false) THEN 'NoBasement' ELSE BsmtFinType1 END
+    AS BsmtFinType1,
+  CASE WHEN BsmtFinType2 IS NULL AND coalesce(TotalBsmtSF = 0, false) THEN 'NoBasement' ELSE BsmtFinType2 END
+    AS BsmtFinType2,
+  coalesce(Alley, 'NoAlley') AS Alley, coalesce(Fence, 'NoFence') AS Fence,
+  coalesce(MiscFeature, 'NoMiscFeature') AS MiscFeature
+FROM listings
+"""
+
+# Median of each numeric column over all sales (0 when a column has no values).
+MEDIANS_CTE = ("med AS (SELECT " + ", ".join(f"coalesce(median({c}), 0) AS {c}" for c in _NUMERIC_LIST)
+               + " FROM homes)")
+
+IMPUTE_MEDIAN_SQL = "WITH " + MEDIANS_CTE + "\nSELECT l.Id, " + ", ".join(
+    f"coalesce(l.{c}, med.{c}) AS {c}" for c in _NUMERIC_LIST) + " FROM listings l, med"
+
+STANDARD_SCALE_SQL = ("WITH " + MEDIANS_CTE + ",\nmom AS (SELECT "
+                      + ", ".join(f"avg(coalesce(h.{c}, med.{c})) AS m_{c}, stddev_pop(coalesce(h.{c}, med.{c})) AS s_{c}"
+                                  for c in _NUMERIC_LIST)
+                      + " FROM homes h, med)\nSELECT l.Id, "
+                      + ", ".join(f"(coalesce(l.{c}, med.{c}) - m_{c}) / CASE WHEN s_{c} > 0 THEN s_{c} ELSE 1 END AS {c}"
+                                  for c in _NUMERIC_LIST)
+                      + " FROM listings l, med, mom")
+
+DERIVED_FEATURES_SQL = """
+SELECT Id, YrSold - YearBuilt AS house_age, YrSold - YearRemodAdd AS remodel_age,
+       TotalBsmtSF + FirstFlrSF + SecondFlrSF AS total_sf,
+       FullBath + 0.5 * HalfBath + BsmtFullBath + 0.5 * BsmtHalfBath AS total_baths,
+       WoodDeckSF + OpenPorchSF + EnclosedPorch + ThreeSsnPorch + ScreenPorch AS porch_sf,
+       PoolArea > 0 AS has_pool, GarageArea > 0 AS has_garage, TotalBsmtSF > 0 AS has_basement,
+       Fireplaces > 0 AS has_fireplace, SecondFlrSF > 0 AS has_second_floor
+FROM listings
+"""

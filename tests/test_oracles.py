@@ -4,10 +4,21 @@ import os
 
 import pytest
 
-from tabreg.plans import reports, reports_sql, saved_runs, saved_runs_sql, splits, splits_sql, transforms, transforms_sql
+from tabreg.plans import logs, logs_sql, reports, reports_sql, saved_runs, saved_runs_sql, splits, splits_sql, transforms, transforms_sql
 from tests.oracle import assert_frames_match, duck
 
 CASES = [
+    (splits.validate_split, splits_sql.VALIDATE_SPLIT_SQL),
+    (splits.undocumented_codes, splits_sql.UNDOCUMENTED_CODES_SQL),
+    (transforms.log1p_features, transforms_sql.LOG1P_FEATURES_SQL),
+    (transforms.fill_structural, transforms_sql.FILL_STRUCTURAL_SQL),
+    (transforms.impute_median, transforms_sql.IMPUTE_MEDIAN_SQL),
+    (transforms.standard_scale, transforms_sql.STANDARD_SCALE_SQL),
+    (transforms.derived_features, transforms_sql.DERIVED_FEATURES_SQL),
+    (logs.trial_leaderboard, logs_sql.TRIAL_LEADERBOARD_SQL),
+    (logs.study_progress, logs_sql.STUDY_PROGRESS_SQL),
+    (logs.trial_fold_spread, logs_sql.TRIAL_FOLD_SPREAD_SQL),
+    (logs.validate_histories, logs_sql.VALIDATE_HISTORIES_SQL),
     (splits.holdout_split, splits_sql.HOLDOUT_SPLIT_SQL),
     (splits.exclude_rows, splits_sql.EXCLUDE_ROWS_SQL),
     (splits.assign_folds, splits_sql.ASSIGN_FOLDS_SQL),
@@ -62,7 +73,13 @@ def test_job_matches_sql(spark, sf0001, job, sql):
     assert_frames_match(got, want, rtol=1e-9, atol=1e-9)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:6] + CASES[13:19], ids=[c[0].__name__ for c in CASES[:6] + CASES[13:19]])
+ODD = [c for c in CASES if c[0].__name__ in {
+    "holdout_split", "exclude_rows", "assign_folds", "validate_split", "align_predictions", "blend_predictions",
+    "offline_blend", "cross_fit_blend_weights", "near_constant", "duplicate_counts", "value_counts",
+    "trial_leaderboard", "validate_histories"}]
+
+
+@pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])
 def test_job_matches_sql_on_repeats_and_nulls(spark, job, sql):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(odd):
