@@ -183,3 +183,21 @@ def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
         (c("TotalBsmtSF") > 0).alias("has_basement"),
         (c("Fireplaces") > 0).alias("has_fireplace"),
         (c("SecondFlrSF") > 0).alias("has_second_floor"))
+
+
+def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing priced by the mean log price of its 5 nearest sales (exact, scaled 7-feature space)."""
+    from tabreg.operators.knn import knn_predict
+    from tabreg.spec import KNN_FEATURES, KNN_LOG1P
+    wf = Workflow(spark, data_dir)
+    return knn_predict(wf.homes, wf.listings, KNN_FEATURES, KNN_LOG1P, exact=True).select(
+        "Id", "prediction_log", "prediction_price")
+
+
+def knn_regression_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5-nearest-sales pricing from the neighbouring grid cells only (one join)."""
+    from tabreg.operators.knn import knn_predict
+    from tabreg.spec import KNN_FEATURES, KNN_LOG1P
+    wf = Workflow(spark, data_dir)
+    return knn_predict(wf.homes, wf.listings, KNN_FEATURES, KNN_LOG1P, exact=False).select(
+        "Id", "prediction_log", "prediction_price", "neighbours")
