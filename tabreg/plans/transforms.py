@@ -199,5 +199,6 @@ def knn_regression_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     from tabreg.operators.knn import knn_predict
     from tabreg.spec import KNN_FEATURES, KNN_LOG1P
     wf = Workflow(spark, data_dir)
-    return knn_predict(wf.homes, wf.listings, KNN_FEATURES, KNN_LOG1P, exact=False).select(
+    # Larger cells than the exact search: about 27 x 64 candidates per listing.
+    return knn_predict(wf.homes, wf.listings, KNN_FEATURES, KNN_LOG1P, exact=False, target_per_cell=64).select(
         "Id", "prediction_log", "prediction_price", "neighbours")
