@@ -24,23 +24,26 @@ from tabreg.spec import STRUCTURAL_RULES, StructuralRule
 ALL = 0  # group id of a fit over all rows
 
 
-def guard_expr(rule: StructuralRule) -> Column:
-    """The rule's guard; a comparison with a null number is null (false when coalesced)."""
+def guard_expr(rule: StructuralRule, col=F.col) -> Column:
+    """The rule's guard; a comparison with a null number is null (false when coalesced).
+
+    ``col`` resolves a column name, so the guard can read another row's value.
+    """
     expr = F.lit(True)
-    for col, value in rule.guard:
-        expr = expr & (F.col(col) == F.lit(value))
+    for name, value in rule.guard:
+        expr = expr & (col(name) == F.lit(value))
     return expr
 
 
-def fill_structural_exprs(rules=STRUCTURAL_RULES) -> dict[str, Column]:
+def fill_structural_exprs(rules=STRUCTURAL_RULES, col=F.col) -> dict[str, Column]:
     """Per rule column: the null replaced by the label where the guard holds."""
     out = {}
     for rule in rules:
         if rule.label is None:
             continue
         for c in rule.columns:
-            out[c] = F.when(F.col(c).isNull() & F.coalesce(guard_expr(rule), F.lit(False)),
-                            F.lit(rule.label)).otherwise(F.col(c))
+            out[c] = F.when(col(c).isNull() & F.coalesce(guard_expr(rule, col), F.lit(False)),
+                            F.lit(rule.label)).otherwise(col(c))
     return out
 
 
@@ -50,11 +53,11 @@ def fill_structural(df: DataFrame, rules=STRUCTURAL_RULES) -> DataFrame:
     return df.withColumns(repl) if repl else df
 
 
-def log1p_exprs(columns) -> dict[str, Column]:
+def log1p_exprs(columns, col=F.col) -> dict[str, Column]:
     """ln(1 + x) per column; nulls pass; a negative value fails the job."""
-    return {c: F.when(F.col(c) < 0, F.raise_error(F.concat(F.lit(f"negative value in {c}: "),
-                                                           F.col(c).cast("string"))))
-            .otherwise(F.log1p(F.col(c))) for c in columns}
+    return {c: F.when(col(c) < 0, F.raise_error(F.concat(F.lit(f"negative value in {c}: "),
+                                                         col(c).cast("string"))))
+            .otherwise(F.log1p(col(c))) for c in columns}
 
 
 def log1p_columns(df: DataFrame, columns) -> DataFrame:

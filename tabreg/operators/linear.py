@@ -177,28 +177,54 @@ class LinearModel:
     def coefficients(self) -> list[tuple[str, str, str | None, float]]:
         return [(enc, src, lvl, float(w)) for (enc, src, lvl), w in zip(self.recipe.slots, self.weights)]
 
-    def predict_expr(self) -> Column:
-        """b + x.w over the raw columns of a row (log1p and labels applied inline)."""
+    def contributions(self, col=F.col, only: set[str] | None = None) -> dict[str, Column]:
+        """Each source column's additive share of the score (the intercept excluded).
+
+        ``col`` resolves column names; a structural label reads its guard
+        columns through it too.  ``only`` limits the columns built.
+        """
         r = self.recipe
-        raw = {**log1p_exprs(r.log1p), **fill_structural_exprs(r.rules)}
-        expr = F.lit(self.intercept)
+        raw = {**log1p_exprs(r.log1p, col), **fill_structural_exprs(r.rules, col)}
+        out: dict[str, Column] = {}
         i = 0
         for c in r.numeric:
             mean, sd = r.moments[c]
-            x = F.coalesce(raw.get(c, F.col(c)).cast("double"), F.lit(r.medians[c]))
-            expr = expr + F.lit(float(self.weights[i]) / (sd if sd else 1.0)) * (x - F.lit(mean))
+            w = float(self.weights[i])
             i += 1
+            if w != 0.0 and (only is None or c in only):
+                x = F.coalesce(raw.get(c, col(c)).cast("double"), F.lit(r.medians[c]))
+                out[c] = F.lit(w / (sd if sd else 1.0)) * (x - F.lit(mean))
         for c in r.categorical:
             levels = r.vocab.get(c, [])
             kept = levels[1:] if r.drop_first else levels
             ws = self.weights[i:i + len(kept)]
             i += len(kept)
             nz = [(lvl, float(w)) for lvl, w in zip(kept, ws) if w != 0.0]
-            if not nz:
+            if not nz or (only is not None and c not in only):
                 continue
-            v = F.coalesce(raw.get(c, F.col(c)), F.lit(r.modes.get(c)))
+            v = F.coalesce(raw.get(c, col(c)), F.lit(r.modes.get(c)))
             m = F.create_map(*[t for lvl, w in nz for t in (F.lit(lvl), F.lit(w))])
-            expr = expr + F.coalesce(F.try_element_at(m, v), F.lit(0.0))
+            out[c] = F.coalesce(F.try_element_at(m, v), F.lit(0.0))
+        return out
+
+    def nonzero_sources(self) -> set[str]:
+        """Source columns with at least one non-zero weight."""
+        return {src for (_, src, _), w in zip(self.recipe.slots, self.weights) if w != 0.0}
+
+    def inputs_of(self, column: str) -> set[str]:
+        """Source columns whose contribution reads ``column`` (itself, or as a guard)."""
+        used = {c for c in [*self.recipe.numeric, *self.recipe.categorical]}
+        out = {column} & used
+        for rule in self.recipe.rules:
+            if rule.label is not None and column in {g for g, _ in rule.guard}:
+                out |= set(rule.columns) & used
+        return out
+
+    def predict_expr(self, col=F.col) -> Column:
+        """b + x.w over the raw columns of a row (log1p and labels applied inline)."""
+        expr = F.lit(self.intercept)
+        for e in self.contributions(col).values():
+            expr = expr + e
         return expr
 
 

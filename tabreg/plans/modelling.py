@@ -218,3 +218,33 @@ def ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out.select("variant", "cv_rmse_mean", "cv_rmse_std", "pooled_rmse", "holdout_rmse", "models")
+
+
+PERMUTATION_REPEATS = 5
+
+
+def _permutation_table(spark: SparkSession, data_dir: str, n_repeats: int = PERMUTATION_REPEATS) -> DataFrame:
+    from tabreg.operators import explain
+    from tabreg.spec import HOMES
+    res = lasso_cv(spark, data_dir)
+    features = HOMES.features(res.rows.drop("fold"))
+    pairs = explain.donor_pairs(res.rows, features, n_repeats).persist()
+    # The error table has one row per (fold, repeat, feature); it is read four times below.
+    errors = explain.permutation_errors(pairs, res.models[LASSO], features).persist()
+    errors.count()
+    pairs.unpersist()
+    return explain.importance_table(errors)
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE rise of the fold lassos when one raw feature is shuffled within its validation fold.
+
+    One row per (feature, repeat, fold) and a pooled row per (feature, repeat) with fold null.
+    """
+    return _permutation_table(spark, data_dir)
+
+
+def permutation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permutation importance per feature: mean, sample sd, min, max and positive shares."""
+    from tabreg.operators import explain
+    return explain.importance_summary(_permutation_table(spark, data_dir))
