@@ -1,4 +1,4 @@
-"""Data checks run before modelling: table contract, split integrity, suspicious rows."""
+"""Data checks run before modelling: table shape and target, split integrity, suspicious rows."""
 
 from __future__ import annotations
 
