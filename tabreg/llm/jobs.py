@@ -11,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.llm.importance import classify_quality
 from tabreg.llm.repeated_bytes import remove_repeated_bytes
 from tabreg.llm.repeated_windows import repeated_windows
 from tabreg.llm.shared_folder import new_path
+from tabreg.llm.simhash import near_duplicates
 from tabreg.llm.token_files import read_token_files, write_token_files
 from tabreg.llm.tokens import count_tokens
 
@@ -61,3 +63,20 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_path(spark, "tokens")
     write_token_files(_table(spark, folder, "documents"), path, _tokenizer())
     return read_token_files(spark, path).mapInArrow(_crc32, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest document it is a near copy of, directly or not."""
+    found = near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents: good and harmless ones are target text."""
+    labels = _table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("is_target"))
+    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "is_target")
+
+
+def resample_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by its likeness to good text and mark those that the resampling keeps."""
+    return classify_quality(_table(spark, folder, "documents"), labelled_texts(spark, folder))

@@ -58,12 +58,12 @@ def join_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def split_words(texts: list[bytes], lower: bool = False) -> Words:
-    """Words of ``texts``; with ``lower``, A-Z count as a-z."""
+def split_words(texts: list[bytes], lower: bool = False, blanks: np.ndarray = IS_SPACE) -> Words:
+    """Words of ``texts`` between the bytes that ``blanks`` names; with ``lower``, A-Z count as a-z."""
     data, offsets = join_texts(texts)
     if lower:
         data = TO_LOWER[data]
-    space = IS_SPACE[data]
+    space = blanks[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     if len(data) and not space[0]:
         edges = np.concatenate([[0], edges])
