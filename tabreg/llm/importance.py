@@ -138,3 +138,9 @@ def classify_quality(docs: DataFrame, labelled: DataFrame, seed: int = 7) -> Dat
         cut = -math.inf
     weighted = stored(weighted, "weights")
     return gumbel_top_k(weighted, weighted.where(F.col("log_weight") >= cut).count(), seed)
+
+
+def drop_low_quality(docs: DataFrame, labelled: DataFrame, seed: int = 7) -> DataFrame:
+    """``docs`` without those that the resampling rejects, all columns kept. Rows without an id stay."""
+    rejected = classify_quality(docs, labelled, seed).where("not kept").select(F.col("doc_id").alias("__rejected")).distinct()
+    return docs.join(rejected, docs["doc_id"] == rejected["__rejected"], "left_anti")

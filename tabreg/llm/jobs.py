@@ -11,15 +11,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.llm.decontaminate import find_leaks
 from tabreg.llm.importance import classify_quality
+from tabreg.llm.mixing import plan_mixture
+from tabreg.llm.quality_rules import judge_quality
 from tabreg.llm.repeated_bytes import remove_repeated_bytes
 from tabreg.llm.repeated_windows import repeated_windows
 from tabreg.llm.shared_folder import new_path
 from tabreg.llm.simhash import near_duplicates
 from tabreg.llm.token_files import read_token_files, write_token_files
 from tabreg.llm.tokens import count_tokens
+from tabreg.llm.url_filter import filter_urls
 
 CONTEXT_TOKENS = 2048
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +85,24 @@ def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
 def resample_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Weigh every document by its likeness to good text and mark those that the resampling keeps."""
     return classify_quality(_table(spark, folder, "documents"), labelled_texts(spark, folder))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL by the rule list, and by what trees learn from it."""
+    return filter_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, also reworded, with the passage's place."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mixture of all sources by weight takes of every document."""
+    plan = plan_mixture(_table(spark, folder, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether it passes the base rules and those of its language and source."""
+    return judge_quality(_table(spark, folder, "documents"))
