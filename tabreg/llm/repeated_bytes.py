@@ -29,7 +29,7 @@ from tabreg.llm.textspans import BYTE_BASE, as_bytes, join_texts, mix, slices, s
 
 ANCHOR = 16
 #: Corpus text for each bucket of runs, of which about a third reaches it.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 2 << 20
 #: Runs of an anchor, over all documents, beyond which they are dealt by window.
 HOT_RUNS = 4096
 #: Never part of UTF-8 text.
