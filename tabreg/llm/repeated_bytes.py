@@ -29,7 +29,7 @@ from tabreg.llm.textspans import BYTE_BASE, as_bytes, join_texts, mix, slices, s
 
 ANCHOR = 16
 #: Corpus text for each bucket of runs, of which about a third reaches it.
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 4 << 20
 #: Runs of an anchor, over all documents, beyond which they are dealt by window.
 HOT_RUNS = 4096
 #: Never part of UTF-8 text.
@@ -87,7 +87,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     new[begin[(begin < end)]] = True
     starts = np.flatnonzero(new)
     counts = np.diff(np.append(np.cumsum(inside)[starts] - 1, inside.sum()))
-    return Runs(starts, counts, np.searchsorted(offsets, starts, side="right") - 1, least[starts])
+    return Runs(starts, counts, np.searchsorted(offsets, starts, side="right") - 1, mix(least[starts]))  # minima crowd the low values
 
 
 def common_prefixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
