@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text in a block, and so in one group of a task. Larger blocks mean fewer, fuller cells.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 
 
 class Blocks(NamedTuple):

@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.blocks import BLOCK_BYTES, bucket_edges, cut_blocks, pack_sorted, unpack_sorted
-from tabreg.llm.textspans import BYTE_BASE, as_bytes, join_texts, mix, slices, span_hashes
+from tabreg.llm.textspans import BYTE_BASE, SLICE_BYTES, as_bytes, join_texts, mix, slices, span_hashes
 
 ANCHOR = 16
 #: Corpus text for each bucket of runs, of which about a third reaches it.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 #: Runs of an anchor, over all documents, beyond which they are dealt by window.
 HOT_RUNS = 4096
 #: Never part of UTF-8 text.
@@ -90,6 +90,20 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     return Runs(starts, counts, np.searchsorted(offsets, starts, side="right") - 1, mix(least[starts]))  # minima crowd the low values
 
 
+def _sorted_places(key: np.ndarray, places: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` by key, and whether each key differs from the one before.
+
+    Key and place share one number where both fit, since numbers sort far faster than places by number.
+    """
+    if int(key.max(initial=0)).bit_length() + bits <= 64:
+        both = np.sort((key.astype(np.uint64) << np.uint64(bits)) | places.astype(np.uint64))
+        key, places = both >> np.uint64(bits), (both & np.uint64((1 << bits) - 1)).astype(np.int64)
+    else:
+        order = np.argsort(key)
+        key, places = key[order], places[order]
+    return places, np.append(True, key[1:] != key[:-1])[: len(key)]
+
+
 def common_prefixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of ``data`` in order, and whether each differs from the one before in its first ``length`` bytes.
 
@@ -98,32 +112,35 @@ def common_prefixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     ``data`` ends with END; only strings without END are told apart exactly.
     """
     n = len(data)
-    rank, width = np.zeros(n + 64, np.int64), 8
-    eight = np.zeros(n + 8, np.uint8)
-    eight[:n] = data
-    key = np.zeros(n, np.uint64)
-    for k in range(8):
-        key = (key << np.uint64(8)) | eight[k : k + n]
-    order = np.argsort(key)
-    border = np.append(True, key[order][1:] != key[order][:-1])
+    bits = max(n.bit_length(), 1)
+    padded = np.append(data, np.zeros(5, np.uint8)).astype(np.uint64)
+    key, width = padded[:n], 1
+    while width < 5 and 8 * (width + 1) + bits <= 64:
+        key, width = (key << np.uint64(8)) | padded[width : width + n], width + 1
+    order, new = _sorted_places(key, np.arange(n), bits)
+    border, rank = new, np.zeros(n + length, np.int64)
     while width < length:
         rank[order] = np.cumsum(border)
         tied = np.flatnonzero(~(border & np.append(border[1:], True)))
-        key = (rank[order[tied]] << 32) | rank[np.minimum(order[tied] + width, n)]
-        again = np.argsort(key)
-        order[tied] = order[tied][again]
-        border[tied] = np.append(True, key[again][1:] != key[again][:-1])
+        places = order[tied]
+        order[tied], border[tied] = _sorted_places((rank[places] << bits) | rank[places + width], places, bits)
         width *= 2
     before = data[order - 1]
     step = np.argsort(before, kind="stable")
     first = before[step]
     border = np.append(True, first[1:] != first[:-1])
-    open_ = np.flatnonzero(~border)
+    to = np.empty(n, np.int64)
+    to[step] = np.arange(n)
+    apart = np.append(True, step[1:] != step[:-1] + 1)  # suffixes that aren't neighbours without their first byte
+    open_ = np.flatnonzero(apart & ~border)
+    here, above, found = step[open_], step[open_ - 1], np.flatnonzero(border)
     for _ in range(length - 1):
         interval = np.cumsum(border, dtype=np.int32)
-        split = interval[step[open_]] != interval[step[open_ - 1]]
-        border[open_[split]] = True
-        open_ = open_[~split]
+        split = interval[here] != interval[above]
+        found = to[found]
+        found = np.append(found[~(apart[found] | border[found])], open_[split])
+        border[found] = True
+        open_, here, above = open_[~split], here[~split], above[~split]
     return order, border
 
 
@@ -296,7 +313,8 @@ def _first_owners(sent: pa.Table, length: int) -> list[tuple]:
     sizes = np.concatenate(cells).astype(np.int64)
     owners = np.concatenate([np.frombuffer(x, np.int64) for x in sent["docs"].to_pylist()])
     starts = np.cumsum(sizes) - sizes
-    names = span_hashes(text, starts, starts + sizes, BYTE_BASE)
+    pieces = np.searchsorted(starts, np.arange(0, len(text) + SLICE_BYTES, SLICE_BYTES))
+    names = np.concatenate([span_hashes(text[starts[i] : starts[j - 1] + sizes[j - 1]], starts[i:j] - starts[i], starts[i:j] + sizes[i:j] - starts[i], BYTE_BASE) for i, j in zip(pieces[:-1], pieces[1:]) if i < j])
     order = np.lexsort((owners, names))
     new = np.append(True, names[order][1:] != names[order][:-1])
     once = order[new]
