@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.llm.textspans import as_bytes
-from tabreg.llm.tokens import WordTokenizer, encode_texts, shared_tokenizer
+from tabreg.llm.tokens import encode_texts, ready_tokenizer, shared_tokenizer
 
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
@@ -36,7 +36,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     n_files = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / file_text_bytes))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, done = WordTokenizer(*shared.value), 0
+        tokenizer, done = ready_tokenizer(*shared.value), 0
         for batch in batches:
             row = 0
             for ids, ends in encode_texts(tokenizer, as_bytes(batch["text"])):

@@ -61,6 +61,17 @@ class WordTokenizer:
         return [(known.get(s) or found.get(s, b"")) + (known[m] if m else b"") for s, m in parts]
 
 
+_ready: dict[str, WordTokenizer] = {}
+
+
+def ready_tokenizer(definition: str, proven: dict[str, bytes]) -> WordTokenizer:
+    """This process's tokenizer, which remembers words from one task to the next."""
+    if definition not in _ready:
+        _ready.clear()
+        _ready[definition] = WordTokenizer(definition, proven)
+    return _ready[definition]
+
+
 def _words(texts: list[bytes]) -> tuple[np.ndarray, pa.DictionaryArray]:
     """Where each text's words begin (with the end last), and all words as places in a list of distinct ones."""
     words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).cast(pa.string()))
@@ -108,7 +119,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = shared_tokenizer(docs, tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(*shared.value)
+        tokenizer = ready_tokenizer(*shared.value)
         for batch in batches:
             texts = as_bytes(batch["text"])
             yield pa.record_batch([batch["doc_id"], pa.array([len(x) for x in texts], pa.int64()), pa.array(count_texts(tokenizer, texts))], names=["doc_id", "n_bytes", "n_tokens"])
