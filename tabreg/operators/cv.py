@@ -122,6 +122,17 @@ def coefficient_table(models: dict[int, LinearModel]) -> list[tuple]:
     return rows
 
 
+def _contributions(model: LinearModel) -> tuple[float, dict[str, tuple[str, Column, Column]]]:
+    """The prediction at the training means, and per encoded column its source, value and attribution."""
+    cols = model.recipe.columns_raw()
+    means = list(model.design_means) if model.design_means is not None else [0.0] * len(cols)
+    found, base = {}, model.intercept
+    for (enc, src, _, w), col, mean in zip(model.coefficients(), cols, means):
+        found[enc] = (src, col, F.lit(w) * (col - F.lit(mean)))
+        base += float(w) * mean
+    return base, found
+
+
 def linear_attributions(rows: DataFrame, models: dict[int, LinearModel], key: str = "Id",
                         fold: str = "fold") -> DataFrame:
     """Out-of-fold attributions w_j * (x_j - training mean of x_j) per encoded column.
@@ -133,17 +144,31 @@ def linear_attributions(rows: DataFrame, models: dict[int, LinearModel], key: st
     names = sorted({enc for m in models.values() for enc, _, _, _ in m.coefficients()})
     out = None
     for k, m in sorted(models.items()):
-        cols = m.recipe.columns_raw()
-        means = list(m.design_means) if m.design_means is not None else [0.0] * len(cols)
-        by_name = {}
-        for (enc, src, lvl, w), col, mu in zip(m.coefficients(), cols, means):
-            by_name[enc] = (F.lit(w) * (col - F.lit(mu)), col)
-        parts = [F.struct(F.lit(n).alias("feature"),
-                          (by_name[n][1] if n in by_name else F.lit(None).cast("double")).alias("value"),
-                          (by_name[n][0] if n in by_name else F.lit(0.0)).alias("shap")) for n in names]
-        base = m.intercept + sum(float(w) * mu for (_, _, _, w), mu in zip(m.coefficients(), means))
+        base, found = _contributions(m)
+        none = (None, F.lit(None).cast("double"), F.lit(0.0))
+        parts = [F.struct(F.lit(n).alias("feature"), found.get(n, none)[1].alias("value"),
+                          found.get(n, none)[2].alias("shap")) for n in names]
         part = rows.where(F.col(fold) == k).select(key, fold, F.lit(base).alias("base_value"),
                                                    F.inline(F.array(*parts)))
         out = part if out is None else out.unionByName(part)
     return out
 
+
+def source_attributions(rows: DataFrame, models: dict[int, LinearModel], keys: list[str],
+                        fold: str = "fold") -> DataFrame:
+    """Signed attributions summed to their source column, with the row's value of that column.
+
+    The sums are taken inside each row, so two sales under one key stay
+    apart and every row's base and attributions add up to its prediction.
+    """
+    sources = sorted({src for m in models.values() for _, src, _, _ in m.coefficients()})
+    out = None
+    for k, m in sorted(models.items()):
+        base, found = _contributions(m)
+        terms = {s: [shap for src, _, shap in found.values() if src == s] for s in sources}
+        parts = [F.struct(F.lit(s).alias("source"), F.col(s).cast("string").alias("value"),
+                          sum(terms[s], F.lit(0.0)).alias("shap")) for s in sources]
+        part = rows.where(F.col(fold) == k).select(*keys, fold, F.lit(base).alias("base_value"),
+                                                   F.inline(F.array(*parts)))
+        out = part if out is None else out.unionByName(part)
+    return out

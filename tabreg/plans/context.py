@@ -10,14 +10,12 @@ from tabreg.operators.split import WorkflowSplit
 from tabreg.sources.tables import load
 from tabreg.spec import DEFAULT_SEED
 
-_SPLITS: dict[tuple, WorkflowSplit] = {}
-
 
 class Workflow:
     """Lazy tables of ``data_dir`` and the holdout/exclusion/fold split of ``homes``.
 
-    The split's cut points are fitted once per session, folder and seed, and
-    reused by every job that asks for it.
+    The split's cut points are fitted once in a workflow; a new one reads the
+    tables again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED):
@@ -46,10 +44,7 @@ class Workflow:
 
     @cached_property
     def split(self) -> WorkflowSplit:
-        key = (id(self.spark), self.data_dir, self.seed)
-        if key not in _SPLITS:
-            _SPLITS[key] = WorkflowSplit(self.homes, self.flags, seed=self.seed)
-        return _SPLITS[key]
+        return WorkflowSplit(self.homes, self.flags, seed=self.seed)
 
     def dev(self) -> DataFrame:
         """Development rows of homes: every row whose Id is not held out."""

@@ -8,15 +8,17 @@ columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.exprs import valid_positive
 from tabreg.operators import cv as cvx
+from tabreg.operators.features import fill_structural
 from tabreg.operators.linear import Penalty
 from tabreg.operators.metrics import append_errors, regression_metrics
+from tabreg.operators.tree_shap import tree_attributions
 from tabreg.plans.context import Workflow
-from tabreg.spec import (ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO, LASSO_ALPHA, LINEAR, RIDGE_ALPHA)
+from tabreg.spec import (HOMES, ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO, LASSO_ALPHA, LINEAR, RIDGE_ALPHA)
 
 LASSO = Penalty.lasso(LASSO_ALPHA)
 
@@ -28,6 +30,8 @@ def _training(wf: Workflow) -> DataFrame:
 def _single_fit(spark: SparkSession, data_dir: str, penalty: Penalty) -> DataFrame:
     rows = _training(Workflow(spark, data_dir))
     model = cvx.fit_linear(rows, [penalty])[penalty]
+    if not model.converged:
+        raise RuntimeError(f"the fit with {penalty} did not converge")
     return rows.select("Id", "SalePrice", model.predict_expr().alias("fitted_log"))
 
 
@@ -115,28 +119,44 @@ def _coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coefficient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per lasso coefficient across folds: mean, mean absolute, population sd, folds present."""
+    """Per lasso coefficient, intercept included, over the folds that have it: mean, spread, range and ranks.
+
+    Ranks order a fold's coefficients by size, 1 being the largest; the intercept has none.
+    """
     c = _coefficients(spark, data_dir)
+    size = F.when(F.col("feature") != "(intercept)", F.abs("coefficient"))
+    by_size = Window.partitionBy("fold").orderBy(F.desc_nulls_last(size), "feature")
+    c = c.withColumn("rank", F.when(size.isNotNull(), F.row_number().over(by_size)))
     return c.groupBy("feature").agg(
         F.avg("coefficient").alias("mean_coefficient"), F.avg(F.abs("coefficient")).alias("mean_abs_coefficient"),
-        F.stddev_pop("coefficient").alias("std_coefficient"), F.count(F.lit(1)).cast("int").alias("fold_count"),
-        F.count_if(F.col("coefficient") != 0).cast("int").alias("nonzero_folds"))
+        F.stddev_pop("coefficient").alias("std_coefficient"), F.min("coefficient").alias("min_coefficient"),
+        F.max("coefficient").alias("max_coefficient"), F.count(F.lit(1)).cast("int").alias("fold_count"),
+        F.count_if(F.col("coefficient") != 0).cast("int").alias("nonzero_folds"),
+        F.min("rank").alias("best_rank"), F.max("rank").alias("worst_rank"))
 
 
-def selection_stability(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
-    """Per encoded and source feature: folds present, non-zero folds, rate and status."""
-    c = _coefficients(spark, data_dir).where(F.col("feature") != "(intercept)")
+def stability(coefficients: DataFrame) -> DataFrame:
+    """Per encoded and source feature: folds that have it, folds with a non-zero weight, rate and status.
+
+    A feature is stable if every fold that has it selects it.
+    """
+    c = coefficients.where(F.col("feature") != "(intercept)")
     enc = c.groupBy(F.lit("encoded").alias("level"), "feature").agg(
         F.count(F.lit(1)).alias("present"), F.count_if(F.col("coefficient") != 0).alias("nonzero"))
     per_src = c.groupBy("source", "fold").agg(F.bool_or(F.col("coefficient") != 0).alias("nz"))
     src = per_src.groupBy(F.lit("source").alias("level"), F.col("source").alias("feature")).agg(
         F.count(F.lit(1)).alias("present"), F.count_if("nz").alias("nonzero"))
-    both = enc.unionByName(src)
     status = (F.when(F.col("nonzero") == 0, F.lit("always_zero"))
-              .when(F.col("nonzero") == n_folds, F.lit("stable")).otherwise(F.lit("unstable")))
-    return both.select("level", "feature", F.col("present").cast("int").alias("folds_present"),
-                       F.col("nonzero").cast("int").alias("folds_nonzero"),
-                       (F.col("nonzero") / F.lit(float(n_folds))).alias("nonzero_rate"), status.alias("status"))
+              .when(F.col("nonzero") == F.col("present"), F.lit("stable")).otherwise(F.lit("unstable")))
+    return enc.unionByName(src).select(
+        "level", "feature", F.col("present").cast("int").alias("folds_present"),
+        F.col("nonzero").cast("int").alias("folds_nonzero"),
+        (F.col("nonzero") / F.col("present")).alias("nonzero_rate"), status.alias("status"))
+
+
+def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the fold lassos select, and how steadily."""
+    return stability(_coefficients(spark, data_dir))
 
 
 def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,24 +166,37 @@ def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shap_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attributions summed (signed) to their source column per row; row totals kept."""
+    """Attributions of each sale summed (signed) to their source columns; row totals are kept."""
     res = lasso_cv(spark, data_dir)
-    lineage = {enc: src for m in res.models[LASSO].values() for enc, src, _, _ in m.coefficients()}
-    names = F.create_map(*[t for enc, src in lineage.items() for t in (F.lit(enc), F.lit(src))])
-    a = cvx.linear_attributions(res.rows, res.models[LASSO])
-    return (a.withColumn("source", F.element_at(names, F.col("feature")))
-            .groupBy("Id", "fold", "base_value", "source").agg(F.sum("shap").alias("shap")))
+    return cvx.source_attributions(res.rows, res.models[LASSO], ["Id", "SalePrice"])
+
+
+def _ranked(attributions: DataFrame) -> DataFrame:
+    """Source features by mean absolute attribution; there are as many rows as features."""
+    ranked = attributions.groupBy(F.col("source").alias("feature")).agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
+    return ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_abs_shap"), "feature")))
 
 
 def shap_importance(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """Source features ranked by mean absolute out-of-fold attribution (top N)."""
-    s = shap_by_source(spark, data_dir)
-    n = s.select("Id", "fold").distinct().count()
-    ranked = s.groupBy("source").agg((F.sum(F.abs("shap")) / F.lit(float(max(n, 1)))).alias("mean_abs_shap"))
-    from pyspark.sql import Window
-    w = Window.orderBy(F.desc("mean_abs_shap"), "source")
-    return (ranked.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
-            .select("rank", F.col("source").alias("feature"), "mean_abs_shap"))
+    """The top features by mean absolute attribution, with each sale's value and attribution as points."""
+    points = shap_by_source(spark, data_dir)
+    best = _ranked(points).where(F.col("rank") <= top)
+    return (points.withColumnRenamed("source", "feature").join(best, "feature")
+            .select("rank", "feature", "mean_abs_shap", "Id", "SalePrice", "value", "shap"))
+
+
+def shap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source feature by mean absolute attribution."""
+    return _ranked(shap_by_source(spark, data_dir)).select("rank", "feature", "mean_abs_shap")
+
+
+def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SHAP value of every fold sale and feature under the saved boosted trees of its fold."""
+    wf = Workflow(spark, data_dir)
+    trees = wf.table("boosted_trees").dropDuplicates(["tree_id"]).collect()
+    rows = fill_structural(wf.cv_rows())
+    rows = rows.fillna("Unknown", HOMES.categorical(rows.drop("fold")))
+    return tree_attributions(rows, trees, HOMES.features(rows.drop("fold")), ["Id", "SalePrice"])
 
 
 SWEEP_ALPHAS = (0.0001, 0.00015, 0.000225, 0.0003, 0.0005, 0.001)
@@ -225,7 +258,6 @@ PERMUTATION_REPEATS = 5
 
 def _permutation_table(spark: SparkSession, data_dir: str, n_repeats: int = PERMUTATION_REPEATS) -> DataFrame:
     from tabreg.operators import explain
-    from tabreg.spec import HOMES
     res = lasso_cv(spark, data_dir)
     features = HOMES.features(res.rows.drop("fold"))
     pairs = explain.donor_pairs(res.rows, features, n_repeats).persist()
