@@ -135,8 +135,12 @@ def common_prefixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     open_ = np.flatnonzero(apart & ~border)
     here, above, found = step[open_], step[open_ - 1], np.flatnonzero(border)
     for _ in range(length - 1):
-        interval = np.cumsum(border, dtype=np.int32)
-        split = interval[here] != interval[above]
+        if len(open_) * 16 > n:
+            interval = np.cumsum(border, dtype=np.int32)
+            split = interval[here] != interval[above]
+        else:  # only the newest borders can lie between two that are still together
+            newest = np.sort(found)
+            split = np.searchsorted(newest, here, "right") > np.searchsorted(newest, above, "right")
         found = to[found]
         found = np.append(found[~(apart[found] | border[found])], open_[split])
         border[found] = True
