@@ -120,18 +120,32 @@ def _pinv_solve(a: np.ndarray, b: np.ndarray, rtol: float = 1e-10) -> np.ndarray
     return vecs @ (inv * (vecs.T @ b))
 
 
+def _settled(w: np.ndarray, a: np.ndarray, b: np.ndarray, l1: float, slack: float = 1e-12) -> np.ndarray | None:
+    """The exact minimum of w'aw/2 - b'w + l1 |w|_1 if it has the signs of ``w``, else None."""
+    on = np.flatnonzero(w)
+    sign = np.sign(w[on])
+    inner = a[np.ix_(on, on)]
+    out = w.copy()
+    out[on] += np.linalg.lstsq(inner, b[on] - l1 * sign - inner @ w[on], rcond=1e-12)[0]
+    slope = b - a @ out
+    fits = (np.sign(out[on]) == sign).all() and np.abs(slope[on] - l1 * sign).max(initial=0.0) <= slack
+    return out if fits and np.abs(slope).max(initial=0.0) <= l1 + slack else None
+
+
 def coordinate_descent(gc: np.ndarray, c: np.ndarray, n: float, l1: float, l2: float,
                        tol: float = 1e-13, max_sweeps: int = 200_000) -> tuple[np.ndarray, bool]:
     """Minimises w'Gw/2n - c'w/n + l1 |w|_1 + l2 |w|^2 by cyclic coordinate descent.
 
-    Works on the centred Gram matrix only (covariance updates).  Returns the
-    weights and whether the largest update fell below ``tol``.
+    Works on the centred Gram matrix only (covariance updates).  Once the
+    signs have settled, one linear solve finishes the descent.  Returns the
+    weights and whether they are the minimum or the largest update fell
+    below ``tol``.
     """
     p = len(c)
     w = np.zeros(p)
     diag = np.diag(gc) / n + 2 * l2
     grad = c / n - gc @ w / n  # c/n - G w / n, kept up to date
-    for _ in range(max_sweeps):
+    for sweep in range(1, max_sweeps + 1):
         biggest = 0.0
         for j in range(p):
             if diag[j] <= 0:
@@ -145,6 +159,8 @@ def coordinate_descent(gc: np.ndarray, c: np.ndarray, n: float, l1: float, l2: f
                 biggest = max(biggest, abs(d))
         if biggest < tol:
             return w, True
+        if sweep % 10 == 0 and (found := _settled(w, gc / n + 2 * l2 * np.eye(p), c / n, l1)) is not None:
+            return found, True
     return w, False
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.exprs import valid_positive
 from tabreg.operators import cv as cvx
+from tabreg.operators.fold_sums import score_penalties
 from tabreg.operators.linear import Penalty
 from tabreg.operators.metrics import append_errors
 from tabreg.plans import modelling, reports
@@ -91,28 +92,28 @@ def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.join(status, "feature", "left").orderBy("rank")
 
 
-REPEATED_CV_ALPHAS = (0.000225, 0.0003, 0.0005)
+#: Strength and L1 share of the elastic nets compared under several fold seeds.
+REPEATED_CV_CANDIDATES = ((0.0004, 0.9), (0.000225, 1.0), (0.00025, 1.0), (0.00025, 0.975), (0.000275, 1.0))
 
 
-def repeated_cv(spark: SparkSession, data_dir: str, alphas=REPEATED_CV_ALPHAS, n_seeds: int = 8) -> DataFrame:
-    """Each lasso alpha under eight fold seeds: mean, sample sd and worst CV RMSE, mean pooled RMSE, non-zeros.
+def repeated_cv(spark: SparkSession, data_dir: str, candidates=REPEATED_CV_CANDIDATES, n_seeds: int = 8) -> DataFrame:
+    """Each elastic net under eight fold seeds: mean, sample sd and worst CV RMSE, mean pooled RMSE, non-zeros.
 
-    Every seed re-draws the folds (same holdout and exclusion) and fits all
-    candidates from one recipe and Gram pass.
+    Every seed draws new folds of the same development rows. One pass gives the sums from which all candidates
+    are fitted and scored on all folds.
     """
     wf = Workflow(spark, data_dir)
-    pens = [Penalty.lasso(a) for a in alphas]
-    parts = None
-    for i in range(n_seeds):
-        seed = DEFAULT_SEED + i
-        split = wf.split.with_fold_seed(seed)
-        res = cvx.cross_validate_linear(split.cv_rows(wf.homes), pens)
-        for a, pen in zip(alphas, pens):
-            nz = sum(int((m.weights != 0).sum()) for m in res.models[pen].values()) / len(res.models[pen])
-            s = (cvx.cv_score_summary(res.oof(pen)).withColumn("alpha", F.lit(a)).withColumn("fold_seed", F.lit(seed))
-                 .withColumn("nonzero", F.lit(float(nz))))
-            parts = s if parts is None else parts.unionByName(s)
-    return parts.groupBy("alpha").agg(
-        F.avg("cv_rmse_mean").alias("mean_cv_rmse"), F.stddev_samp("cv_rmse_mean").alias("std_cv_rmse"),
-        F.max("cv_rmse_mean").alias("worst_cv_rmse"), F.avg("pooled_rmse").alias("mean_pooled_rmse"),
+    folds = [wf.split.with_fold_seed(DEFAULT_SEED + i).folds.fold("Id") for i in range(n_seeds)]
+    rows = cvx.training_rows(wf.cv_rows().drop("fold")).persist()
+    penalties = {Penalty.elastic_net(a, share): (a, share) for a, share in candidates}
+    scores = [(*penalties[s.penalty], s.assignment, s.rows, s.squared_error, s.nonzero)
+              for s in score_penalties(rows, folds, list(penalties))]
+    rows.unpersist()
+    scored = spark.createDataFrame(scores, "alpha double, l1_ratio double, seed int, rows bigint, sse double, nonzero int")
+    runs = scored.groupBy("alpha", "l1_ratio", "seed").agg(
+        F.avg(F.sqrt(F.col("sse") / F.col("rows"))).alias("cv_rmse"),
+        F.sqrt(F.sum("sse") / F.sum("rows")).alias("pooled_rmse"), F.avg("nonzero").alias("nonzero"))
+    return runs.groupBy("alpha", "l1_ratio").agg(
+        F.avg("cv_rmse").alias("mean_cv_rmse"), F.stddev_samp("cv_rmse").alias("std_cv_rmse"),
+        F.max("cv_rmse").alias("worst_cv_rmse"), F.avg("pooled_rmse").alias("mean_pooled_rmse"),
         F.avg("nonzero").alias("mean_nonzero"), F.count(F.lit(1)).cast("int").alias("seeds")).orderBy("mean_cv_rmse")
