@@ -8,6 +8,7 @@ once a block, so no key can fill a task.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -48,10 +49,14 @@ def cut_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     return Blocks(docs.withColumn("block", block_of("doc_id")), count, n_bytes)
 
 
+@lru_cache(4)
+def _bucket_bounds(n_buckets: int) -> np.ndarray:
+    return np.array([(i << 64) // n_buckets for i in range(n_buckets)], np.uint64)
+
+
 def bucket_edges(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     """Where each of ``n_buckets`` equal ranges of 64-bit values begins in sorted ``hashes``, end last."""
-    bounds = np.array([(i << 64) // n_buckets for i in range(n_buckets)], np.uint64)
-    return np.append(np.searchsorted(hashes, bounds), len(hashes))
+    return np.append(np.searchsorted(hashes, _bucket_bounds(n_buckets)), len(hashes))
 
 
 def pack_sorted(hashes: np.ndarray) -> bytes:

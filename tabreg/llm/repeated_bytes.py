@@ -5,8 +5,8 @@ A suffix array of a whole corpus doesn't fit anywhere, so strings that can match
 1. Each window of ``length`` bytes is named by its anchor, the smallest hash of the 16-byte strings in it.
    Equal windows have equal anchors. Neighbouring windows with one anchor form a run.
 2. Spark finds the anchors that more than one document has. Only their runs go on, one copy a block.
-3. The runs of an anchor meet in one bucket. On the transform of the bucket's text, breadth-first backward
-   extension splits the suffixes into intervals with ever longer common prefixes and stops at ``length``.
+3. The runs of an anchor meet in one part of a bucket. On the transform of that part's text, breadth-first
+   backward extension splits the suffixes into intervals with ever longer common prefixes and stops at ``length``.
    The smallest document of an interval keeps the string; in all others it is removed.
 
 An anchor with very many runs, as beside a phrase that a third of all documents hold, would fill its bucket.
@@ -30,6 +30,8 @@ from tabreg.llm.textspans import BYTE_BASE, SLICE_BYTES, as_bytes, join_texts, m
 ANCHOR = 16
 #: Corpus text for each bucket of runs, of which about a third reaches it.
 BUCKET_BYTES = 2 << 20
+#: Parts of a bucket, by anchor, with a transform each: arrays that fit a processor's cache sort twice as fast.
+PARTS = 16
 #: Runs of an anchor, over all documents, beyond which they are dealt by window.
 HOT_RUNS = 4096
 #: Never part of UTF-8 text.
@@ -37,7 +39,7 @@ END = 0xFF
 
 ANCHORS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary()), ("many", pa.binary()), ("runs", pa.binary())])
 SHARED = pa.schema([("block", pa.int32()), ("hashes", pa.binary()), ("hot", pa.binary())])
-RUNS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("text", pa.binary()), ("sizes", pa.binary()), ("docs", pa.binary()), ("hot", pa.binary())])
+RUNS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("text", pa.binary()), ("sizes", pa.binary()), ("docs", pa.binary()), ("parts", pa.binary()), ("hot", pa.binary())])
 FOUND = pa.schema([("block", pa.int32()), ("runs", pa.binary()), ("sizes", pa.binary()), ("bits", pa.binary()), ("hot", pa.binary())])
 RESULT = "doc_id bigint, text binary, n_bytes bigint, removed array<struct<begin:bigint,end:bigint>>"
 
@@ -246,10 +248,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, block_bytes: int =
         once = order[np.append(True, names[order][1:] != names[order][:-1])[: len(order)]]
         once = once[np.argsort(keys[once])]
         starts, number = np.cumsum(sizes) - sizes, block["block"][0].as_py()
-        edges = bucket_edges(keys[once], n_buckets)
-        rows = [(b, number, _gather(text, starts[k], sizes[k]).tobytes(), sizes[k].astype(np.int32).tobytes(), owners[k].tobytes(), None) for b, k in ((b, once[i:j]) for b, (i, j) in enumerate(zip(edges[:-1], edges[1:]))) if len(k)]
+        edges = bucket_edges(keys[once], n_buckets * PARTS)
+        parts, edges = np.diff(edges).reshape(-1, PARTS).astype(np.int32), edges[::PARTS]
+        rows = [(b, number, _gather(text, starts[k], sizes[k]).tobytes(), sizes[k].astype(np.int32).tobytes(), owners[k].tobytes(), parts[b].tobytes(), None) for b, k in ((b, once[i:j]) for b, (i, j) in enumerate(zip(edges[:-1], edges[1:]))) if len(k)]
         if len(hot):
-            rows.append((number % n_buckets, number, None, None, None, hot.tobytes()))
+            rows.append((number % n_buckets, number, None, None, None, None, hot.tobytes()))
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), RUNS.types)], schema=RUNS) if rows else RUNS.empty_table()
 
     def compare(bucket: pa.Table) -> pa.Table:
@@ -310,6 +313,21 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, block_bytes: int =
     return rows.cogroup(found.groupBy("block")).applyInArrow(remove, RESULT)
 
 
+def _least_owners(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """For each window of the runs, one run after the other: the smallest owner of a run that holds the same string."""
+    at = np.cumsum(sizes + 1) - (sizes + 1)
+    data = np.full(int((sizes + 1).sum()), END, np.uint8)
+    data[np.repeat(at - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())] = _gather(text, starts, sizes)
+    order, border = common_prefixes(data, length)
+    counts = sizes - length + 1
+    first = np.full(len(data), np.iinfo(np.int64).max)
+    windows = np.repeat(at - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    first[windows] = np.repeat(owners, counts)
+    intervals = np.flatnonzero(border)
+    first[order] = np.repeat(np.minimum.reduceat(first[order], intervals), np.diff(np.append(intervals, len(data))))
+    return first[windows]
+
+
 def _first_owners(sent: pa.Table, length: int) -> list[tuple]:
     """For each sent run with a window that a smaller document has too: its hash, and a flag for each window."""
     text = np.frombuffer(b"".join(sent["text"].to_pylist()), np.uint8)
@@ -319,23 +337,16 @@ def _first_owners(sent: pa.Table, length: int) -> list[tuple]:
     starts = np.cumsum(sizes) - sizes
     pieces = np.searchsorted(starts, np.arange(0, len(text) + SLICE_BYTES, SLICE_BYTES))
     names = np.concatenate([span_hashes(text[starts[i] : starts[j - 1] + sizes[j - 1]], starts[i:j] - starts[i], starts[i:j] + sizes[i:j] - starts[i], BYTE_BASE) for i, j in zip(pieces[:-1], pieces[1:]) if i < j])
-    order = np.lexsort((owners, names))
+    part = np.repeat(np.tile(np.arange(PARTS), len(cells)), np.concatenate([np.frombuffer(x, np.int32) for x in sent["parts"].to_pylist()]))
+    order = np.lexsort((owners, names, part))
     new = np.append(True, names[order][1:] != names[order][:-1])
     once = order[new]
     same_as = np.empty(len(names), np.int64)
     same_as[order] = np.cumsum(new) - 1
-
-    n = sizes[once]
-    at = np.cumsum(n + 1) - (n + 1)
-    data = np.full(int((n + 1).sum()), END, np.uint8)
-    data[np.repeat(at - (np.cumsum(n) - n), n) + np.arange(n.sum())] = _gather(text, starts[once], n)
-    order, border = common_prefixes(data, length)
-    counts = n - length + 1
-    first = np.full(len(data), np.iinfo(np.int64).max)
-    windows = np.repeat(at - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    first[windows] = np.repeat(owners[once], counts)
-    intervals = np.flatnonzero(border)
-    first[order] = np.repeat(np.minimum.reduceat(first[order], intervals), np.diff(np.append(intervals, len(data))))
+    edges = np.searchsorted(part[once], np.arange(PARTS + 1))
+    first = np.concatenate([_least_owners(text, starts[k], sizes[k], owners[k], length) for k in (once[i:j] for i, j in zip(edges[:-1], edges[1:])) if len(k)])
+    counts = sizes[once] - length + 1
+    at = np.cumsum(counts) - counts
 
     out, begin = [], 0
     for block, cell in zip(sent["block"].to_pylist(), cells):
