@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tabreg.llm.shared_folder import stored
 from tabreg.llm.textspans import IS_SPACE, as_bytes, slices, split_words, word_hashes
 
-ITEMS_PER_BLOCK = 1024
+#: On average; a block's latent space has at least as many dimensions as the block has items, so none loses length in it.
+ITEMS_PER_BLOCK = 200
 DIMENSIONS = 256
 #: Documents, chosen by hash, from which the index learns how common words are.
 INDEX_DOCUMENTS = 20_000
@@ -77,9 +78,12 @@ def _lookup(terms: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, terms[at] == h
 
 
-def _latent_basis(items: DataFrame, terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Orthonormal directions that hold most of the items' TF-IDF rows: A'(A W) for random W, summed by Spark."""
-    n = min(DIMENSIONS, len(terms))
+def _latent_basis(items: DataFrame, n_items: int, terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Orthonormal directions that hold the items' TF-IDF rows: A'(A W) for random W, summed by Spark.
+
+    Rows count by direction, not length, so that long items don't crowd out short ones.
+    """
+    n = min(max(DIMENSIONS, n_items + n_items // 4), len(terms))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random, total = np.random.default_rng(3).standard_normal((len(terms), n), np.float32), np.zeros((len(terms), n), np.float32)
@@ -88,7 +92,7 @@ def _latent_basis(items: DataFrame, terms: np.ndarray, idf: np.ndarray) -> np.nd
             at, _ = _lookup(terms, word_hashes(words))
             for i, j in zip(words.first[:-1], words.first[1:]):
                 row = at[i:j]
-                np.add.at(total, row, idf[row, None] * (idf[row] @ random[row]))
+                np.add.at(total, row, idf[row, None] * (idf[row] @ random[row]) / max((idf[row] ** 2 * np.bincount(row)[row]).sum(), 1e-30))
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["product"])
 
     parts = items.select("text").coalesce(4).mapInArrow(multiply, "product binary").toLocalIterator()
@@ -98,14 +102,14 @@ def _latent_basis(items: DataFrame, terms: np.ndarray, idf: np.ndarray) -> np.nd
 
 
 def _build_index(docs: DataFrame, items: DataFrame) -> Index | None:
-    rows = items.orderBy("item_id", "text").collect()  # ITEMS_PER_BLOCK at most
+    rows = items.orderBy("item_id", "text").collect()  # about ITEMS_PER_BLOCK
     words = split_words([(r["text"] or "").encode() for r in rows], True, MARKS)
     h = word_hashes(words)
     if not len(h):
         return None
     terms = np.unique(h)
     idf, unseen = _term_weights(docs, terms)
-    latent = _latent_basis(items, terms, idf) * idf[:, None].astype(np.float32)
+    latent = _latent_basis(items, len({r["text"] for r in rows}), terms, idf) * idf[:, None].astype(np.float32)
     at = np.searchsorted(terms, h)
     full = [k for k, n in enumerate(np.diff(words.first)) if n]
     vectors = np.array([latent[at[words.first[k] : words.first[k + 1]]].sum(0) / np.linalg.norm(idf[at[words.first[k] : words.first[k + 1]]]) for k in full], np.float32)
@@ -173,7 +177,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     benchmark = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
-    blocks = max(1, math.ceil(benchmark.count() / ITEMS_PER_BLOCK * 1.2)) if benchmark.count() > ITEMS_PER_BLOCK else 1
+    blocks = max(1, math.ceil(benchmark.count() / ITEMS_PER_BLOCK))
     found = docs.sparkSession.createDataFrame([], LEAKS)
     for block in range(blocks):
         index = _build_index(rows, benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block))

@@ -139,6 +139,15 @@ def test_reworded_benchmark_passages_are_found(spark, docs, rows):
     assert drop_leaks(docs, items).count() == len(rows) - 3
 
 
+def test_exact_copies_are_found_in_a_large_benchmark(spark):
+    rng = np.random.default_rng(8)
+    text = lambda n: " ".join(f"w{k}" for k in rng.integers(0, 20_000, n))
+    items = [text(20) for _ in range(1020)]
+    docs = spark.createDataFrame([(i, f"{text(50)} {items[17 * i]} {text(50)}") for i in range(60)], "doc_id bigint, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 17 * i) for i in range(60)}
+
+
 def test_mixture_meets_its_targets(docs):
     plan = plan_mixture(docs).withColumn("taken", F.col("size") * F.size("shards"))
     got = plan.collect()
