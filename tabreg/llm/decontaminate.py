@@ -30,8 +30,10 @@ INDEX_DOCUMENTS = 20_000
 LEAST_COSINE = 0.4
 LEAST_OVERLAP = 0.7
 LEAST_ANSWER = 0.5
-#: Window lengths in words; an item is looked for with the first that holds it.
+#: Window lengths in words, carried on by the same factor for longer items; an item is looked for with the first that holds it.
 WINDOWS = (8, 12, 17, 24, 34, 48, 68, 96, 136, 192, 272, 384)
+#: Words of the windows that are compared at once.
+WINDOW_WORDS = 512 * WINDOWS[-1]
 #: ASCII marks separate words too, so that new punctuation doesn't hide a passage.
 MARKS = IS_SPACE.copy()
 MARKS[[i for i in range(128) if not chr(i).isalnum()]] = True
@@ -129,6 +131,13 @@ def common_subsequence(item: np.ndarray, place: np.ndarray) -> int:
     return len(item) - (row & all_).bit_count()
 
 
+def _window_lengths(longest: int) -> np.ndarray:
+    sizes = [*WINDOWS]
+    while sizes[-1] < longest:
+        sizes.append(int(sizes[-1] * math.sqrt(2)))
+    return np.array(sizes)
+
+
 def _search(texts: list[bytes], index: Index) -> Iterator[tuple[int, int, float, float, int, int]]:
     """Text, item, cosine, overlap and place of each leak; the best place of an item in a text."""
     words = split_words(texts, True, MARKS)
@@ -141,7 +150,7 @@ def _search(texts: list[bytes], index: Index) -> Iterator[tuple[int, int, float,
     doc = np.repeat(np.arange(len(texts)), np.diff(words.first))
     place, last = np.arange(len(h)) - words.first[doc], words.first[doc + 1]
     lengths = np.array([len(x) for x in index.words])
-    sizes = np.array([*WINDOWS, max(int(lengths.max()), WINDOWS[-1] + 1)])
+    sizes = _window_lengths(int(lengths.max()))
     of_size, best = sizes[np.searchsorted(sizes, lengths)], {}
     for size in np.unique(of_size):
         step, items = max(1, size // 4), np.flatnonzero(of_size == size)
@@ -149,8 +158,9 @@ def _search(texts: list[bytes], index: Index) -> Iterator[tuple[int, int, float,
         end = np.minimum(begin + size, last[begin])
         near = inside[end] - inside[begin] >= LEAST_COSINE**2 * (total[end] - total[begin])  # else no cosine can be as high
         begin, end = begin[near], end[near]
-        for i in range(0, len(begin), 512):
-            b, e = begin[i : i + 512], end[i : i + 512]
+        at_once = min(512, max(1, WINDOW_WORDS // int(size)))
+        for i in range(0, len(begin), at_once):
+            b, e = begin[i : i + at_once], end[i : i + at_once]
             k = np.repeat(b - (np.cumsum(e - b) - (e - b)), e - b) + np.arange((e - b).sum())
             vectors = np.add.reduceat(index.latent[at[k]] * known[k, None], np.cumsum(e - b) - (e - b), axis=0)
             cosine = vectors @ index.items[items].T / np.sqrt(total[e] - total[b])[:, None]

@@ -148,6 +148,15 @@ def test_exact_copies_are_found_in_a_large_benchmark(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 17 * i) for i in range(60)}
 
 
+def test_long_items_are_found_beside_much_longer_ones(spark):
+    rng = np.random.default_rng(9)
+    text = lambda n: " ".join(f"w{k}" for k in rng.integers(0, 20_000, n))
+    items = [text(400), text(900), text(5000)]
+    docs = spark.createDataFrame([(i, f"{text(6000)} {item} {text(6000)}") for i, item in enumerate(items)], "doc_id bigint, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_mixture_meets_its_targets(docs):
     plan = plan_mixture(docs).withColumn("taken", F.col("size") * F.size("shards"))
     got = plan.collect()
