@@ -25,8 +25,6 @@ from tabreg.llm.textspans import IS_SPACE, as_bytes, slices, split_words, word_h
 #: On average; a block's latent space has at least as many dimensions as the block has items, so none loses length in it.
 ITEMS_PER_BLOCK = 200
 DIMENSIONS = 256
-#: Documents, chosen by hash, from which the index learns how common words are.
-INDEX_DOCUMENTS = 20_000
 LEAST_COSINE = 0.4
 LEAST_OVERLAP = 0.7
 LEAST_ANSWER = 0.5
@@ -54,8 +52,7 @@ class Index(NamedTuple):
 
 
 def _term_weights(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, float]:
-    """Inverse document frequencies of ``terms``, and that of a word never seen, from INDEX_DOCUMENTS documents."""
-    step = max(1, docs.count() // INDEX_DOCUMENTS)
+    """Inverse document frequencies of ``terms``, and that of a word never seen, from all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = np.zeros(len(terms) + 1, np.int64), 0
@@ -68,10 +65,12 @@ def _term_weights(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, float
                 found[:-1] += np.bincount(pairs % len(terms), minlength=len(terms))
                 n += len(part)
         found[-1] = n
-        yield pa.record_batch([pa.array([found.tobytes()], pa.binary())], names=["counts"])
+        seen = np.flatnonzero(found)
+        yield pa.record_batch([pa.array(seen), pa.array(found[seen])], names=["term", "n"])
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
-    counts = sum((np.frombuffer(r[0], np.int64) for r in sample.mapInArrow(count, "counts binary").toLocalIterator()), np.zeros(len(terms) + 1, np.int64))
+    counts = np.zeros(len(terms) + 1, np.int64)
+    for term, n in docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n")).collect():  # a row for each term
+        counts[term] = n
     return np.log((counts[-1] + 1) / (counts[:-1] + 0.5)).clip(0.01), math.log(2 * (counts[-1] + 1))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabreg.llm import jobs
-from tabreg.llm.decontaminate import drop_leaks, find_leaks
+from tabreg.llm.decontaminate import _term_weights, drop_leaks, find_leaks
 from tabreg.llm.importance import drop_low_quality, gumbel_top_k
 from tabreg.llm.mixing import mixed_documents, plan_mixture, split_quotas, target_words
 from tabreg.llm.quality_rules import judge_quality
@@ -22,6 +22,7 @@ from tabreg.llm.repeated_windows import repeated_windows
 from tabreg.llm.simhash import drop_near_duplicates, near_duplicates
 from tabreg.llm.token_files import read_token_files, write_token_files
 from tabreg.llm.shared_folder import new_path
+from tabreg.llm.textspans import split_words, word_hashes
 from tabreg.llm.tokens import count_tokens
 from tabreg.llm.url_filter import filter_urls
 
@@ -157,6 +158,13 @@ def test_long_items_are_found_beside_much_longer_ones(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_word_weights_count_every_document(spark):
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 5000 == 0, "common rare").otherwise("common").alias("text"))
+    terms = word_hashes(split_words([b"rare"], True))
+    idf, unseen = _term_weights(docs, terms)
+    assert np.allclose([idf[0], unseen], [np.log(50_001 / 10.5), np.log(2 * 50_001)])
+
+
 def test_mixture_meets_its_targets(docs):
     plan = plan_mixture(docs).withColumn("taken", F.col("size") * F.size("shards"))
     got = plan.collect()
