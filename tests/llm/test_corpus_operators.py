@@ -192,6 +192,19 @@ def test_url_rules_and_learned_verdicts(spark):
     assert len(got) == 24 and {v[3] for v in got.values()} <= {"allow", "block"}
 
 
+def test_learned_verdicts_follow_the_url_not_its_domain(spark):
+    # Made-up URLs: nine in ten blocked ones are long and full of digits, nine in ten allowed ones are not.
+    rng = np.random.default_rng(4)
+    letters = lambda n: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), n))
+    clean = lambda start: f"https://{letters(6)}.{start}/{letters(8)}"
+    junk = lambda start: f"https://{letters(6)}.{start}/{rng.integers(10**11, 10**12)}?{letters(1)}={rng.integers(10**6)}&{letters(1)}=1"
+    labelled = [(clean if k % 10 == 0 else junk)("one.com/no") for k in range(300)] + [(junk if k % 10 == 0 else clean)("two.org/ok") for k in range(300)]
+    urls = [clean("one.com/xy") for _ in range(50)] + [junk("two.org/xy") for _ in range(50)] + labelled
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    blocked = {r["page_id"] for r in filter_urls(pages, {"one.com/no/": "block", "two.org/ok/": "allow"}).where("verdict = 'block'").collect()}
+    assert len(blocked & set(range(50))) <= 5 and len(blocked & set(range(50, 100))) >= 45
+
+
 def test_resampling_rejects_what_the_labels_reject(spark, docs):
     good = [r["text"] for r in docs.where("doc_id > 13").collect()]
     bad = [t + " %%%$$$ ###!!! %%%$$$" for t in good]
