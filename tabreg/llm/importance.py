@@ -1,6 +1,6 @@
 """Quality classifier by importance resampling.
 
-Two generative models count hashed character n-grams: one of target texts, one of raw texts. The log ratio of
+Two generative models count hashed character n-grams: one of target texts, one of the corpus to be filtered. The log ratio of
 their probabilities, summed over a short passage, says how much more likely the passage is in target text. A
 document weighs what its worst passage weighs, so one insult isn't outvoted by a long page around it. Gumbel
 noise on the log weights and a top-k make the kept documents a sample without replacement by weight.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,12 @@ NGRAM = 4
 PASSAGE = 16
 BUCKET_BITS = 18
 CHUNK = 1 << 12
-#: Share of the counts that both models borrow from their pooled distribution.
-SMOOTHING = 1 / 128
+#: Added to both counts of an n-gram, so that rare ones say little and those common in one model only say much.
+SMOOTHING = 1.0
 #: Share of labelled target documents that the cut of the log weight may lose.
 TARGET_LOSS = 0.002
+#: Parts of the targets; each is weighed without its own counts, as new text would be, to find the cut.
+PARTS = 8
 
 
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -39,37 +42,40 @@ def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (mix(h) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), np.minimum(offsets, n)
 
 
-def fit_log_ratio(labelled: DataFrame) -> np.ndarray:
-    """Log of target to raw probability for each bucket, from rows (text, is_target); all rows are raw text.
+def fit_log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
+    """Log of target to raw probability for each bucket, from all targets, then without each ``part`` (1 to PARTS).
+
+    The ``text`` of all ``docs`` is raw text.
 
     Each task adds up its counts and sends them in chunks; the driver gets one total a bucket.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+        totals = np.zeros((PARTS + 1, 1 << BUCKET_BITS), np.int64)
         for batch in batches:
-            target = batch["is_target"].fill_null(False).to_numpy(zero_copy_only=False)
+            parts = batch["part"].to_numpy()
             for begin, part in slices(as_bytes(batch["text"])):
                 buckets, offsets = _features(part)
-                chosen = np.repeat(target[begin : begin + len(part)], np.diff(offsets))
-                totals[0] += np.bincount(buckets[chosen], minlength=1 << BUCKET_BITS)
-                totals[1] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
+                of_part = np.repeat(parts[begin : begin + len(part)], np.diff(offsets))
+                for k in np.unique(of_part):
+                    totals[k] += np.bincount(buckets[of_part == k], minlength=1 << BUCKET_BITS)
         if totals.any():
-            chunks = totals.reshape(2, -1, CHUNK).transpose(1, 0, 2)
+            chunks = totals.reshape(PARTS + 1, -1, CHUNK).transpose(1, 0, 2)
             yield pa.record_batch([pa.array(range(len(chunks)), pa.int32()), pa.array([x.tobytes() for x in chunks], pa.binary())], names=["chunk", "counts"])
 
     def add(chunk: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x, np.int64) for x in chunk["counts"].to_pylist())
         return pa.table([chunk["chunk"][:1], pa.array([total.tobytes()], pa.binary())], names=["chunk", "counts"])
 
-    rows = labelled.select("text", "is_target").mapInArrow(count, "chunk int, counts binary").groupBy("chunk").applyInArrow(add, "chunk int, counts binary").collect()
-    totals = np.zeros((2, 1 << BUCKET_BITS))
+    text = F.col("text").cast("string").alias("text")
+    both = docs.select(text, F.lit(0).alias("part")).union(targets.select(text, "part"))
+    rows = both.mapInArrow(count, "chunk int, counts binary").groupBy("chunk").applyInArrow(add, "chunk int, counts binary").collect()
+    totals = np.zeros((PARTS + 1, 1 << BUCKET_BITS))
     for chunk, counts in rows:
-        totals[:, chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(counts, np.int64).reshape(2, CHUNK)
-    target, raw = totals
-    pooled = (raw + 0.5) / (raw + 0.5).sum()
-    smooth = lambda c: np.log((c + SMOOTHING * (c.sum() + 1) * pooled) / ((1 + SMOOTHING) * (c.sum() + 1)))
-    return (smooth(target) - smooth(raw)).astype(np.float32)
+        totals[:, chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(counts, np.int64).reshape(PARTS + 1, CHUNK)
+    raw, target = totals[0], totals[1:].sum(0)
+    expected = lambda c: raw * (c.sum() / max(raw.sum(), 1))
+    return np.array([np.log((c + SMOOTHING) / (expected(c) + SMOOTHING)) for c in (target, *(target - totals[1:]))], np.float32)
 
 
 def _worst_passages(texts: list[bytes], log_ratio: np.ndarray) -> np.ndarray:
@@ -130,9 +136,11 @@ def classify_quality(docs: DataFrame, labelled: DataFrame, seed: int = 7) -> Dat
     the lightest labelled targets, less the TARGET_LOSS share of these. Without targets, all are kept. Null ids
     share their noise; repeated rows share their fate; other columns are ignored; no rows give no rows.
     """
-    log_ratio = fit_log_ratio(labelled)
-    targets = labelled.where("is_target").select(F.lit(0).alias("doc_id"), "text")
-    cut = log_weights(targets, log_ratio).agg(F.percentile_approx("log_weight", TARGET_LOSS, 100_000)).first()[0]
+    part = (F.pmod(F.xxhash64("text"), F.lit(PARTS)) + 1).cast("int").alias("part")
+    targets = stored(labelled.where("is_target").select(F.lit(0).alias("doc_id"), "text", part), "targets")
+    log_ratio, *without = fit_log_ratios(docs, targets)
+    unseen = reduce(DataFrame.union, (log_weights(targets.where(F.col("part") == k), x) for k, x in enumerate(without, 1)))
+    cut = unseen.agg(F.percentile_approx("log_weight", TARGET_LOSS, 100_000)).first()[0]
     weighted = log_weights(docs, log_ratio)
     if cut is None:
         cut = -math.inf

@@ -216,6 +216,16 @@ def test_resampling_rejects_what_the_labels_reject(spark, docs):
     assert gumbel_top_k(weighted, 137).where("kept").count() == 137
 
 
+def test_resampling_rejects_junk_of_a_kind_without_labels(spark, docs):
+    good = [r["text"] for r in docs.where("doc_id > 13").collect()]
+    # Made-up junk whose letters no labelled text has.
+    junk = [f"{t} {'ZQXJ WVKY ' * 10}" for t in good[:10]]
+    labelled = spark.createDataFrame([(t, True) for t in good] + [(f"{t} %%%$$$ ###!!!", False) for t in good], "text string, is_target boolean")
+    mixed = spark.createDataFrame(list(enumerate(good[:10] + junk)), "doc_id bigint, text string")
+    kept = {r["doc_id"] for r in drop_low_quality(mixed, labelled).collect()}
+    assert len(kept & set(range(10))) >= 9 and len(kept - set(range(10))) <= 1
+
+
 def test_empty_tables_give_no_rows(spark, none, docs):
     items = spark.createDataFrame([(1, "a b c")], "item_id bigint, text string")
     labelled = spark.createDataFrame([], "text string, is_target boolean")
