@@ -35,14 +35,14 @@ def keep_benchmark_out(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mixture by source weights; a document comes up to three times."""
-    return mixed_documents(docs)
+    """The mixture by source weights, with each row's place in it; a document comes up to three times."""
+    return mixed_documents(docs, places=True)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mixture as token files in the shared folder, read back."""
+    """The mixture as token files in the shared folder, one for each shard and shuffled, read back."""
     path = new_path(spark, "mixture")
-    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), by_shard=True)
     return read_token_files(spark, path)
 
 

@@ -107,8 +107,13 @@ def plan_mixture(docs: DataFrame, seed: int = 11, shard_words: int = SHARD_WORDS
     return rows.select("__row.*", "size", "source_size", "target", drawn.alias("shards"))
 
 
-def mixed_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
-    """The mixture itself: a row for each time a document is taken, dealt to its shard and shuffled there."""
-    rows = plan_mixture(docs, seed).select(F.struct(*docs.columns).alias("__row"), F.posexplode("shards").alias("__copy", "__shard"))
+def mixed_documents(docs: DataFrame, seed: int = 11, places: bool = False) -> DataFrame:
+    """The mixture itself: a row for each time a document is taken, dealt to its shard and shuffled there.
+
+    With ``places``, columns ``shard`` and ``place`` keep that order for when the rows are written and read again;
+    they replace columns of ``docs`` by these names.
+    """
+    own = [c for c in docs.columns if not places or c not in ("shard", "place")]
+    rows = plan_mixture(docs, seed).select(F.struct(*own).alias("__row"), F.posexplode("shards").alias("__copy", "__shard"))
     rows = rows.withColumn("__order", F.xxhash64(F.lit(seed), "__copy", "__row.doc_id"))
-    return rows.repartition("__shard").sortWithinPartitions("__shard", "__order").select("__row.*")
+    return rows.repartition("__shard").sortWithinPartitions("__shard", "__order").select("__row.*", *([F.col("__shard").alias("shard"), F.col("__order").alias("place")] if places else []))

@@ -1,4 +1,4 @@
-"""Token ids of a corpus as Parquet files in order of ``doc_id``, and their reader.
+"""Token ids of a corpus as Parquet files in order of ``doc_id`` or of a mixture's shards, and their reader.
 
 A row is a document: its id, where its tokens begin in the corpus, their number, and the ids as a list column.
 Ids repeat, so pages take dictionary encoding and, once a dictionary outgrows its page, delta encoding (format
@@ -25,15 +25,16 @@ FILE_TEXT_BYTES = 12 << 20
 END_OF_DOCUMENT = 1
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_OF_DOCUMENT, file_text_bytes: int = FILE_TEXT_BYTES) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_OF_DOCUMENT, file_text_bytes: int = FILE_TEXT_BYTES, by_shard: bool = False) -> None:
     """Encode every whole text, append ``end_id`` and write the ids to the new folder ``path``.
 
     Ids ascend by ``doc_id`` within and across files. Null ids come first; rows that share an id are ordered by
     text. A null text is written as the end id alone. Other columns are ignored; no rows make an empty table.
+
+    With ``by_shard``, every ``shard`` (numbers from 0) is a file of its own instead, in order of ``place``.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), *(["shard", "place"] if by_shard else []))
     shared = shared_tokenizer(docs, tokenizer_path)
-    n_files = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / file_text_bytes))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, done = ready_tokenizer(*shared.value), 0
@@ -50,8 +51,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 yield pa.record_batch([batch["doc_id"].slice(row, len(sizes)), pa.array(offsets[:-1] + done), pa.array(sizes), lists], names=["doc_id", "start_in_file", "n_tokens", "token_ids"])
                 row, done = row + len(sizes), done + int(offsets[-1])
 
-    ordered = docs.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text")
-    encoded = ordered.mapInArrow(encode, "doc_id bigint, start_in_file bigint, n_tokens bigint, token_ids array<int>")
+    if by_shard:
+        dealt = docs.repartitionById((docs.agg(F.max("shard")).first()[0] or 0) + 1, F.col("shard"))
+        ordered = dealt.sortWithinPartitions("place", "doc_id", "text")
+    else:
+        n_files = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / file_text_bytes))
+        ordered = docs.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text")
+    encoded = ordered.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, start_in_file bigint, n_tokens bigint, token_ids array<int>")
     encoded.withColumn("file", F.spark_partition_id()).write.options(**{
         "parquet.block.size": str(ROW_GROUP_BYTES), "parquet.page.size": str(PAGE_BYTES), "parquet.dictionary.page.size": str(PAGE_BYTES),
         "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true", "compression": "zstd",

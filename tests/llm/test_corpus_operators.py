@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tabreg.llm import jobs
 from tabreg.llm.decontaminate import _term_weights, drop_leaks, find_leaks
 from tabreg.llm.importance import drop_low_quality, gumbel_top_k
@@ -176,6 +177,15 @@ def test_mixture_meets_its_targets(docs):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_token_files_keep_the_order_of_the_mixture(spark, docs):
+    mixed = corpus_pipeline.mix(spark, docs, "").withColumn("shard", F.pmod("place", F.lit(3)).cast("int")).persist()
+    wanted = [r["doc_id"] for r in mixed.orderBy("shard", "place").collect()]
+    assert [r["doc_id"] for r in corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()] == wanted != sorted(wanted)
+    path = new_path(spark, "tokens")
+    write_token_files(mixed, path, TOKENIZER, by_shard=True)
+    assert {r["file"]: r["count"] for r in spark.read.parquet(path).groupBy("file").count().collect()} == dict(Counter(r["shard"] for r in mixed.collect()))
+
+
 def test_targets_and_quotas_are_exact():
     assert target_words(np.array([10, 100, 0]), np.array([3, 1, 2])).tolist() == [30, 80, 0]
     quotas = split_quotas(np.array([50, 7, 0]), 5, np.random.default_rng(0))
