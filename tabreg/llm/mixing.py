@@ -1,7 +1,7 @@
 """Mix sources to target weights.
 
 Each source's documents fall into blocks by a permuting hash. A source is drawn whole as often as its target
-holds it, and then as many single blocks as still fit; one last block is filled document by document. A tree of
+holds it, and then as many single blocks as still fit; the rest is filled document by document from the next few. A tree of
 multivariate hypergeometric draws splits the block quotas of all sources among the output shards, so that every
 shard gets its fair and exact share of each source without any shuffle of the corpus. Only the sizes of sources
 and blocks reach the driver, and there are at most about ``MAX_BLOCKS`` of these at any scale.
@@ -47,7 +47,7 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
 
 
 def _fill(docs: pd.DataFrame) -> pd.DataFrame:
-    """Of one block's documents, those that fill the room, largest first; rows with one id go together."""
+    """Of a few blocks' documents, those that fill the room, largest first; rows with one id go together."""
     sizes = docs.groupby("doc_id", dropna=False)["size"].sum().reset_index().sort_values(["size", "doc_id"], ascending=[False, True])
     room, chosen = docs["room"].iloc[0], []
     for size in sizes["size"]:
@@ -76,17 +76,27 @@ def plan_mixture(docs: DataFrame, seed: int = 11, shard_words: int = SHARD_WORDS
     in_block = lambda df, u: df.join(F.broadcast(about), F.col("source").eqNullSafe(F.col("__source"))).withColumn("block", F.floor(u * F.col("blocks")).cast("int"))
 
     rng = np.random.default_rng(seed)
-    words = {(k, b): n for k, b, n in in_block(sized, F.col("u")).groupBy("k", "block").agg(F.sum("size")).collect()}  # MAX_BLOCKS or so
+    words, largest = {}, {}
+    for k, b, n, most in in_block(sized, F.col("u")).groupBy("k", "block").agg(F.sum("size"), F.max("size")).collect():  # MAX_BLOCKS or so
+        words[k, b], largest[k, b] = n, most
     draws, partial = [], {}
     for k, (n, t) in enumerate(zip(n_blocks, targets)):
         copies, room = (int(t // sizes[k]), t % sizes[k]) if sizes[k] else (0, 0)
         draws.append([b for b in range(n) for _ in range(copies)])
-        for b in rng.permutation(n):
+        too_large = []
+        for b in rng.permutation(n).tolist():
             if words.get((k, b), 0) > room:
-                partial[k] = (int(b), float(room))
-                break
-            draws[-1].append(int(b))
+                too_large.append(b)
+                continue
+            draws[-1].append(b)
             room -= words.get((k, b), 0)
+        sure, some = 0, []
+        for b in too_large:  # until they fill the room even if the largest document of each doesn't fit
+            if sure >= room:
+                break
+            some.append(b)
+            sure += words[k, b] - largest[k, b]
+        partial[k] = (some, float(room))
     shards = max(1, round(int(sizes.sum()) / shard_words))
     quotas = split_quotas(np.array([len(x) for x in draws], np.int64), shards, rng) if draws else np.zeros((0, 0), int)
     taken: dict[tuple[int, int], list[int]] = {}
@@ -95,7 +105,7 @@ def plan_mixture(docs: DataFrame, seed: int = 11, shard_words: int = SHARD_WORDS
             taken.setdefault((k, int(b)), []).append(shard)
     spark = docs.sparkSession
     taken = spark.createDataFrame([(k, b, s) for (k, b), s in taken.items()], "k int, block int, in_block array<int>")
-    rooms = spark.createDataFrame([(k, b, room, int(rng.integers(shards))) for k, (b, room) in partial.items()], "k int, block int, room double, shard int")
+    rooms = spark.createDataFrame([(k, b, room, shard) for k, (some, room) in partial.items() for shard in [int(rng.integers(shards))] for b in some], "k int, block int, room double, shard int")
     single = in_block(sized, F.col("u")).join(F.broadcast(rooms), ["k", "block"]).select("k", "doc_id", "size", "room", "shard")
     single = single.groupBy("k").applyInPandas(_fill, "doc_id bigint, shard int").select(F.col("doc_id").alias("__id"), "shard")
 

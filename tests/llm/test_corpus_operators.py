@@ -186,6 +186,14 @@ def test_token_files_keep_the_order_of_the_mixture(spark, docs):
     assert {r["file"]: r["count"] for r in spark.read.parquet(path).groupBy("file").count().collect()} == dict(Counter(r["shard"] for r in mixed.collect()))
 
 
+def test_one_huge_document_does_not_end_a_source_early(spark):
+    n_words = F.when(F.col("id") < 2, 150_000).otherwise(1000)
+    docs = spark.range(802).select(F.col("id").alias("doc_id"), F.expr("if(id % 2 = 0, 'a', 'b')").alias("source"), F.repeat(F.lit("w "), n_words).alias("text"))
+    for seed in range(4):
+        plan = plan_mixture(docs, seed).groupBy("source").agg(F.sum(F.col("size") * F.size("shards")).alias("taken"), F.first("target").alias("target"))
+        assert all(0 <= r["target"] - r["taken"] <= 1000 for r in plan.collect())
+
+
 def test_targets_and_quotas_are_exact():
     assert target_words(np.array([10, 100, 0]), np.array([3, 1, 2])).tolist() == [30, 80, 0]
     quotas = split_quotas(np.array([50, 7, 0]), 5, np.random.default_rng(0))
