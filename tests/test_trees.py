@@ -14,6 +14,16 @@ def test_patience_rule():
     assert trees.best_iteration([0.5, float("nan"), 0.4], 5) == 3
 
 
+def test_split_gains_favour_the_feature_that_matters(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(300, 3))
+    df = spark.createDataFrame([(*map(float, row), float(5 * (row[1] > 0) + row[0])) for row in x], "a double, b double, c double, _y double")
+    model = trees.boosting(4, 2, 0.2).fit(df.select("_y", array_to_vector(F.array("a", "b", "c")).alias("features")))
+    gains = trees.split_gains(model, 4, 3)
+    assert abs(sum(gains) - 1) < 1e-9 and gains[1] > gains[0] > gains[2]
+    assert trees.split_gains(model, 1, 4)[3] == 0
+
+
 def test_truncated_prediction_equals_model_with_all_trees(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 3))
