@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.llm.context_model import score_texts
 from tabreg.llm.decontaminate import find_leaks
 from tabreg.llm.importance import classify_quality
 from tabreg.llm.mixing import plan_mixture
@@ -106,3 +107,10 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document, and whether it passes the base rules and those of its language and source."""
     return judge_quality(_table(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a word model of six sevenths of them, and under word counts alone."""
+    part = lambda: F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    scored, totals = score_texts(_table(spark, folder, "documents"), part() != 2)
+    return scored.select("doc_id", (part() == 2).alias("held_out"), "n_tokens", "n_known", F.lit(totals.training).cast("bigint").alias("train_tokens"), "base_score", "score")
