@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.shared_folder import stored
@@ -24,6 +24,8 @@ NGRAM = 4
 PASSAGE = 16
 BUCKET_BITS = 18
 CHUNK = 1 << 12
+#: Groups of tasks whose counts are added up first, so that no task reads those of all others.
+TASK_GROUPS = 64
 #: Added to both counts of an n-gram, so that rare ones say little and those common in one model only say much.
 SMOOTHING = 1.0
 #: Share of labelled target documents that the cut of the log weight may lose.
@@ -47,7 +49,8 @@ def fit_log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
 
     The ``text`` of all ``docs`` is raw text.
 
-    Each task adds up its counts and sends them in chunks; the driver gets one total a bucket.
+    Each task adds up its counts and sends them in chunks. These are added by groups of tasks, then over all groups;
+    the driver gets one total a bucket.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,13 +66,19 @@ def fit_log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
             chunks = totals.reshape(PARTS + 1, -1, CHUNK).transpose(1, 0, 2)
             yield pa.record_batch([pa.array(range(len(chunks)), pa.int32()), pa.array([x.tobytes() for x in chunks], pa.binary())], names=["chunk", "counts"])
 
-    def add(chunk: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.int64) for x in chunk["counts"].to_pylist())
-        return pa.table([chunk["chunk"][:1], pa.array([total.tobytes()], pa.binary())], names=["chunk", "counts"])
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"]):
+                totals[chunk] = totals.get(chunk, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.record_batch([pa.array(totals, pa.int32()), pa.array([x.tobytes() for x in totals.values()], pa.binary())], names=["chunk", "counts"])
 
     text = F.col("text").cast("string").alias("text")
     both = docs.select(text, F.lit(0).alias("part")).union(targets.select(text, "part"))
-    rows = both.mapInArrow(count, "chunk int, counts binary").groupBy("chunk").applyInArrow(add, "chunk int, counts binary").collect()
+    schema = "chunk int, counts binary"
+    counts = both.mapInArrow(count, schema).withColumn("tasks", F.spark_partition_id() % TASK_GROUPS)
+    grouped = counts.repartition("chunk", "tasks").select("chunk", "counts").mapInArrow(add, schema)
+    rows = grouped.repartition("chunk").mapInArrow(add, schema).collect()
     totals = np.zeros((PARTS + 1, 1 << BUCKET_BITS))
     for chunk, counts in rows:
         totals[:, chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(counts, np.int64).reshape(PARTS + 1, CHUNK)
@@ -91,42 +100,61 @@ def _worst_passages(texts: list[bytes], log_ratio: np.ndarray) -> np.ndarray:
     return out
 
 
-def log_weights(docs: DataFrame, log_ratio: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``log_weight`` of every whole text; null and empty texts weigh 0, as nothing speaks for or against them."""
+def log_weight(docs: DataFrame, log_ratio: np.ndarray) -> Column:
+    """Log weight of each whole text; null and empty texts weigh 0, as nothing speaks for or against them."""
     shared = docs.sparkSession.sparkContext.broadcast(log_ratio)  # of fixed size
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = as_bytes(batch["text"])
-            found = np.concatenate([np.zeros(0), *(_worst_passages(part, shared.value) for _, part in slices(texts))])
-            found[[not x for x in texts]] = 0
-            yield pa.record_batch([batch["doc_id"], pa.array(found)], names=["doc_id", "log_weight"])
+    @F.arrow_udf("double")
+    def weigh(column: pa.Array) -> pa.Array:
+        texts = as_bytes(column)
+        found = np.concatenate([np.zeros(0), *(_worst_passages(part, shared.value) for _, part in slices(texts))])
+        found[[not x for x in texts]] = 0
+        return pa.array(found.round(6))
 
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(weigh, "doc_id bigint, log_weight double")
+    return weigh(F.col("text").cast("string"))
 
 
-def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 7) -> DataFrame:
-    """Add ``score``, the log weight with Gumbel noise, and ``kept`` for the ``k`` highest scores.
+def _with_noise(log_weight: Column, seed: int) -> Column:
+    """Log weight with Gumbel noise, a function of the seed and the id, so that reruns agree."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint")), 11) + 0.5) / float(1 << 53)
+    return log_weight - F.log(-F.log(uniform))
 
-    The noise is a function of the seed and the id, so that reruns agree. The k-th score is found by counting
-    scores in 65,536 bins and ranking one of them. Equal scores at the cut, as of repeated rows, are all kept.
-    """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
-    scored = weighted.withColumn("score", F.col("log_weight") - F.log(-F.log(uniform)))
+
+def _kth_score(scored: DataFrame, k: int) -> float:
+    """The ``k``-th highest score, found by counting scores in 65,536 bins and ranking one of them."""
     low, high, n = scored.agg(F.min("score"), F.max("score"), F.count("*")).first()
     if k >= n:
-        return scored.withColumn("kept", F.lit(True))
+        return -math.inf
     if k <= 0:
-        return scored.withColumn("kept", F.lit(False))
+        return math.inf
     place = F.floor((F.col("score") - low) / max(high - low, 1e-300) * 65_535)
     above = 0
     for place_, count in sorted(scored.groupBy(place.alias("place")).count().collect(), reverse=True):
         if above + count >= k:
             break
         above += count
-    cut = scored.where(place == place_).orderBy(F.desc("score")).select("score").limit(k - above).agg(F.min("score")).first()[0]
-    return scored.withColumn("kept", F.col("score") >= cut)
+    return scored.where(place == place_).orderBy(F.desc("score")).select("score").limit(k - above).agg(F.min("score")).first()[0]
+
+
+def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 7) -> DataFrame:
+    """Add ``score``, the log weight with Gumbel noise, and ``kept`` for the ``k`` highest scores.
+
+    Equal scores at the cut, as of repeated rows, are all kept.
+    """
+    scored = weighted.withColumn("score", _with_noise(F.col("log_weight"), seed))
+    return scored.withColumn("kept", F.col("score") >= _kth_score(scored, k))
+
+
+def _weigh(docs: DataFrame, labelled: DataFrame) -> tuple[Column, DataFrame, int]:
+    """The column that weighs a text, the weight of every document, and how many to keep."""
+    part = (F.pmod(F.xxhash64("text"), F.lit(PARTS)) + 1).cast("int").alias("part")
+    targets = stored(labelled.where("is_target").select("text", part), "targets")
+    log_ratio, *without = fit_log_ratios(docs, targets)
+    unseen = reduce(DataFrame.union, (targets.where(F.col("part") == k).select(log_weight(targets, x).alias("log_weight")) for k, x in enumerate(without, 1)))
+    cut = unseen.agg(F.percentile_approx("log_weight", TARGET_LOSS, 100_000)).first()[0]
+    weight = log_weight(docs, log_ratio)
+    weighted = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), weight.alias("log_weight")), "weights")
+    return weight, weighted, weighted.where(F.col("log_weight") >= (-math.inf if cut is None else cut)).count()
 
 
 def classify_quality(docs: DataFrame, labelled: DataFrame, seed: int = 7) -> DataFrame:
@@ -136,19 +164,15 @@ def classify_quality(docs: DataFrame, labelled: DataFrame, seed: int = 7) -> Dat
     the lightest labelled targets, less the TARGET_LOSS share of these. Without targets, all are kept. Null ids
     share their noise; repeated rows share their fate; other columns are ignored; no rows give no rows.
     """
-    part = (F.pmod(F.xxhash64("text"), F.lit(PARTS)) + 1).cast("int").alias("part")
-    targets = stored(labelled.where("is_target").select(F.lit(0).alias("doc_id"), "text", part), "targets")
-    log_ratio, *without = fit_log_ratios(docs, targets)
-    unseen = reduce(DataFrame.union, (log_weights(targets.where(F.col("part") == k), x) for k, x in enumerate(without, 1)))
-    cut = unseen.agg(F.percentile_approx("log_weight", TARGET_LOSS, 100_000)).first()[0]
-    weighted = log_weights(docs, log_ratio)
-    if cut is None:
-        cut = -math.inf
-    weighted = stored(weighted, "weights")
-    return gumbel_top_k(weighted, weighted.where(F.col("log_weight") >= cut).count(), seed)
+    _, weighted, k = _weigh(docs, labelled)
+    return gumbel_top_k(weighted, k, seed)
 
 
 def drop_low_quality(docs: DataFrame, labelled: DataFrame, seed: int = 7) -> DataFrame:
-    """``docs`` without those that the resampling rejects, all columns kept. Rows without an id stay."""
-    rejected = classify_quality(docs, labelled, seed).where("not kept").select(F.col("doc_id").alias("__rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["__rejected"], "left_anti")
+    """``docs`` without those that ``classify_quality`` rejects, all columns kept.
+
+    Each row is weighed again where it is and compared with the lowest score that is kept, so no text is moved.
+    """
+    weight, weighted, k = _weigh(docs, labelled)
+    lowest = _kth_score(weighted.select(_with_noise(F.col("log_weight"), seed).alias("score")), k)
+    return docs.where(_with_noise(weight, seed) >= lowest)

@@ -25,6 +25,8 @@ from tabreg.llm.tokens import count_tokens
 from tabreg.llm.url_filter import filter_urls
 
 CONTEXT_TOKENS = 2048
+#: Labelled documents that say what good text is; more would hardly change the counts of its letters.
+TARGETS = 10_000
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -77,10 +79,14 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled documents: good and harmless ones are target text."""
-    labels = _table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("is_target"))
-    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "is_target")
+def labelled_texts(spark: SparkSession, folder: str, most: int = TARGETS) -> DataFrame:
+    """Texts of good and harmless documents by their labels, at most ``most``, chosen by a hash of the id.
+
+    Only the chosen ids are sent to the documents, so no text is moved.
+    """
+    good = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
+    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return _table(spark, folder, "documents").join(F.broadcast(chosen), "doc_id").select("text", F.lit(True).alias("is_target"))
 
 
 def resample_quality(spark: SparkSession, folder: str) -> DataFrame:
