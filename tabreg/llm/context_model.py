@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.blocks import bucket_edges, pack_sorted, unpack_sorted
+from tabreg.llm.blocks import bucket_edges
 from tabreg.llm.textspans import as_bytes, mix, slices, split_words, word_hashes
 
 #: Tokens in a block. Cells between blocks and buckets get small with very many blocks; larger blocks make up for it.
@@ -31,10 +31,13 @@ BLOCK_TOKENS = 1 << 20
 #: Taken off each count of a context's own next words, as seen pairs are rarer in new text.
 DISCOUNT = 0.5
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
-#: Bits of a hash beyond those that number all tokens: a phrase meets another's hash about once in a million times.
-SPARE_BITS = 22
-CELLS = "bucket int, block int, hashes binary, filled binary, numbers binary"
-REPLIES = "block int, bucket int, step int, filled binary, numbers binary"
+#: Bits of a hash beyond those that number all tokens. A word meets another's hash about once in a billion times, a
+#: longer phrase once in 65,000 times, which hardly moves a score.
+WORD_BITS, PHRASE_BITS = 30, 16
+PACKER = pa.Codec("zstd", 1)
+CELLS = "bucket int, block int, size int, hashes binary, numbers binary"
+SUMS = "bucket int, block int, size int, filled binary, numbers binary"
+REPLIES = "block int, bucket int, step int, size int, filled binary, numbers binary"
 RESULT = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -72,37 +75,56 @@ def count_vocabulary(docs: DataFrame) -> Totals:
             for begin, part in slices(as_bytes(batch["text"]), 16 << 20):
                 tokens, first = _tokens(part)
                 taken = np.repeat(learn[begin : begin + len(part)], np.diff(first)) & (tokens != START)
-                found, counts = np.unique(tokens[taken], return_counts=True)
-                rest = len(tokens) - len(part) - taken.sum()
-                yield pa.record_batch([pa.array([*found.view(np.int64), None], pa.int64()), pa.array([*counts, None], pa.int64()), pa.array([*counts, rest], pa.int64())], names=["word", "n", "all"])
+                found = np.unique(tokens[taken])
+                yield pa.record_batch([pa.array(np.append(found, 0).view(np.int64), mask=np.arange(len(found) + 1) == len(found)), pa.array([0] * len(found) + [taken.sum()], pa.int64()), pa.array([0] * len(found) + [len(tokens) - len(part)], pa.int64())], names=["word", "n", "all"])
 
     found = docs.select("text", "learn").mapInArrow(words, "word bigint, n bigint, all bigint")
     return Totals(*(x or 0 for x in found.agg(F.sum("n"), F.count_distinct("word"), F.sum("all")).first()))
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers by their first bytes, then their second ones and so on."""
+    return PACKER.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), asbytes=True)
+
+
+def _unpack(packed: bytes, size: int, dtype: type) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    planes = PACKER.decompress(packed, size * width, asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(dtype).ravel()
+
+
+def _number(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``bits`` bits of distinct hashes, sorted, and each one's place among them."""
+    hashes = hashes & np.uint64((1 << 64) - (1 << 64 - bits))
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+    number = np.empty(len(order), np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    return hashes[new], number
+
+
 class _Phrases:
-    """The phrases of up to ``depth + 1`` tokens in a block of texts.
+    """The phrases of up to ``depth + 1`` tokens in a block of texts, longer ones first, then single tokens.
 
-    ``hashes`` are distinct and sorted; ``at[k][i]`` is the number of the phrase of k + 1 tokens that ends in token i.
-    Phrases that would begin before their text have number 0 and are not in ``whole[k]``.
+    ``at[k][i]`` is the number of the phrase of k + 1 tokens that ends in token i. Phrases that would begin before their
+    text have number 0 and are not in ``whole[k]``. ``edges`` are the numbers at which the buckets of hashes begin.
     """
 
-    def __init__(self, texts: list[bytes], depth: int, bits: int):
+    def __init__(self, texts: list[bytes], depth: int, n_buckets: int, token_bits: int):
         tokens, self.first = _tokens(texts)
         place = np.arange(len(tokens)) - np.repeat(self.first[:-1], np.diff(self.first))
         self.whole = [place >= k for k in range(depth + 1)]
         grams = [tokens]
         for _ in range(depth):
             grams.append(mix(np.append(np.uint64(0), grams[-1][:-1]) * np.uint64(0x9E3779B97F4A7C15) + tokens))
-        hashes = np.concatenate([g[w] for g, w in zip(grams, self.whole)]) & np.uint64((1 << 64) - (1 << 64 - bits))
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
-        number = np.empty(len(order), np.int32)
-        number[order] = np.cumsum(new, dtype=np.int32) - 1
-        self.hashes = hashes[new]
-        self.at, begin = [], 0
-        for whole in self.whole:
+        longer = np.concatenate([g[w] for g, w in zip(grams[1:], self.whole[1:])])
+        longer, number = _number(longer, min(64, max(token_bits + PHRASE_BITS, 40)))
+        words, word_number = _number(tokens, min(64, token_bits + WORD_BITS))
+        self.hashes = np.concatenate([longer, words])
+        self.edges = np.append(bucket_edges(longer, n_buckets)[:-1], len(longer) + bucket_edges(words, -(-n_buckets // 8)))
+        self.at, begin = [word_number + np.int32(len(longer))], 0
+        for whole in self.whole[1:]:
             at = np.zeros(len(tokens), np.int32)
             end = begin + int(whole.sum())
             at[whole] = number[begin:end]
@@ -175,48 +197,49 @@ def _probabilities(phrases: _Phrases, levels: list[_Level], sums: np.ndarray) ->
     return found
 
 
-def _spread(hashes: np.ndarray, edges: np.ndarray, block: int, filled: np.ndarray, numbers: np.ndarray) -> pa.Table:
-    """Cells of a block, one for each bucket: its hashes, which of them have numbers, and these."""
-    rows, before = [], np.append(0, np.cumsum(filled))
-    for bucket, (i, j) in enumerate(zip(edges[:-1], edges[1:])):
-        if i < j:
-            rows.append((bucket, block, pack_sorted(hashes[i:j]), np.packbits(filled[i:j]).tobytes(), numbers[before[i] : before[j]].tobytes()))
-    columns = zip(*rows) if rows else [[]] * 5
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))], names=["bucket", "block", "hashes", "filled", "numbers"])
+def _rows(rows: list[tuple], schema: str) -> pa.Table:
+    fields = [field.split() for field in schema.split(", ")]
+    columns = zip(*rows) if rows else [[]] * len(fields)
+    return pa.table([pa.array(c, {"int": pa.int32(), "binary": pa.binary()}[kind]) for c, (_, kind) in zip(columns, fields)], names=[name for name, _ in fields])
+
 
+def _sparse(numbers: np.ndarray) -> tuple[bytes, bytes]:
+    """Which rows have numbers other than zero, and these."""
+    filled = numbers.reshape(len(numbers), -1).any(1)
+    return PACKER.compress(np.packbits(filled), asbytes=True), _pack(numbers[filled].ravel())
 
-def _add_up(bucket: pa.Table, step: int, dtype: type, width: int) -> pa.Table:
-    """Add the numbers of equal hashes over all blocks and return each block what it asked for.
+
+def _dense(filled: bytes, numbers: bytes, size: int, dtype: type, width: int) -> np.ndarray:
+    rows = np.unpackbits(np.frombuffer(PACKER.decompress(filled, -(-size // 8), asbytes=True), np.uint8), count=size).astype(bool)
+    out = np.zeros((size, width), dtype)
+    out[rows] = _unpack(numbers, int(rows.sum()) * width, dtype).reshape(-1, width)
+    return out
+
+
+def _merge(cells: pa.Table, numbers: np.ndarray, step: int) -> pa.Table:
+    """Add up the ``numbers`` of equal hashes in a bucket and return each block the sums of its own.
 
     In the first step, the count of a phrase that occurs twice or more is negative for the one block that is to test it.
     """
-    cells = bucket.sort_by("block")
-    parts = [unpack_sorted(x) for x in cells["hashes"].to_pylist()]
-    hashes = np.concatenate(parts)
-    numbers = np.zeros((len(hashes), width), dtype)
-    filled = np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=len(h)) for x, h in zip(cells["filled"].to_pylist(), parts)]).astype(bool)
-    numbers[filled] = np.frombuffer(b"".join(cells["numbers"].to_pylist()), dtype).reshape(-1, width)
+    sizes = cells["size"].to_pylist()
+    hashes = np.concatenate([np.cumsum(_unpack(x, n, np.uint64), dtype=np.uint64) for x, n in zip(cells["hashes"].to_pylist(), sizes)])
     order = np.argsort(hashes, kind="stable")
     new = np.append(True, hashes[order][1:] != hashes[order][:-1])
     totals = np.add.reduceat(numbers[order], np.flatnonzero(new))[np.cumsum(new) - 1]
     if step == 0:
         totals[new & (totals[:, 0] > 1)] *= -1
     numbers[order] = totals
-    filled = numbers.any(1)
-    ends = np.cumsum([len(h) for h in parts])
-    replies = [(np.packbits(filled[e - len(h) : e]).tobytes(), numbers[e - len(h) : e][filled[e - len(h) : e]].tobytes()) for h, e in zip(parts, ends)]
-    bits, values = zip(*replies)
-    return pa.table([cells["block"], cells["bucket"], pa.array([step] * len(parts), pa.int32()), pa.array(bits, pa.binary()), pa.array(values, pa.binary())], names=["block", "bucket", "step", "filled", "numbers"])
+    parts = np.split(numbers, np.cumsum(sizes)[:-1])
+    bucket = cells["bucket"][0].as_py()
+    return _rows([(block, bucket, step, n, *_sparse(part)) for block, n, part in zip(cells["block"].to_pylist(), sizes, parts)], REPLIES)
 
 
 def _answers(replies: pa.Table, step: int, edges: np.ndarray, dtype: type, width: int) -> np.ndarray:
-    """Numbers for the hashes that a block sent between ``edges``, from the replies of all buckets."""
+    """Numbers of a block's phrases from the replies of all buckets."""
     out = np.zeros((edges[-1], width), dtype)
     for row in replies.to_pylist():
         if row["step"] == step:
-            i, j = edges[row["bucket"]], edges[row["bucket"] + 1]
-            filled = np.unpackbits(np.frombuffer(row["filled"], np.uint8), count=j - i).astype(bool)
-            out[i:j][filled] = np.frombuffer(row["numbers"], dtype).reshape(-1, width)
+            out[edges[row["bucket"]] : edges[row["bucket"] + 1]] = _dense(row["filled"], row["numbers"], row["size"], dtype, width)
     return out
 
 
@@ -232,46 +255,49 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = 2, block_tokens: in
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     totals = count_vocabulary(rows)
     n_blocks = max(1, math.ceil(totals.all / block_tokens))
-    bits = min(64, totals.all.bit_length() + SPARE_BITS)
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
     width = depth + 1
 
+    def phrases_of(block: pa.Table) -> _Phrases:
+        return _Phrases(as_bytes(block["text"]), depth, n_blocks, totals.all.bit_length())
+
     def send(block: pa.Table) -> pa.Table:
-        phrases = _Phrases(as_bytes(block["text"]), depth, bits)
-        counts = phrases.counts(block["learn"].to_numpy())
-        return _spread(phrases.hashes, bucket_edges(phrases.hashes, n_blocks), block["block"][0].as_py(), counts > 0, counts[counts > 0].astype(np.int32))
-
-    def tested(block: pa.Table, replies: pa.Table) -> tuple[_Phrases, list[_Level], np.ndarray, np.ndarray]:
-        """The block's phrases and levels, which phrases it is to test, and which it needs the sums of."""
-        phrases = _Phrases(as_bytes(block["text"]), depth, bits)
-        counts = _answers(replies, 0, bucket_edges(phrases.hashes, n_blocks), np.int32, 1)[:, 0]
-        before = np.zeros(len(counts), bool)
-        for k in range(1, width):
-            before[phrases.context(k)[phrases.whole[k]]] = True
-        mine, counts = counts < 0, np.abs(counts)
-        return phrases, _levels(phrases, counts, totals), mine, before & (counts > 1)
+        phrases, number = phrases_of(block), block["block"][0].as_py()
+        counts = phrases.counts(block["learn"].to_numpy()).astype(np.int32)
+        cells = enumerate(zip(phrases.edges[:-1], phrases.edges[1:]))
+        return _rows([(bucket, number, j - i, _pack(np.diff(phrases.hashes[i:j], prepend=np.uint64(0))), _pack(counts[i:j])) for bucket, (i, j) in cells if i < j], CELLS)
+
+    def count(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by("block")
+        counts = [_unpack(x, n, np.int32) for x, n in zip(cells["numbers"].to_pylist(), cells["size"].to_pylist())]
+        return _merge(cells, np.concatenate(counts)[:, None], 0)
 
     def test(block: pa.Table, replies: pa.Table) -> pa.Table:
-        phrases, levels, mine, asked = tested(block, replies)
-        sums = _context_sums(phrases, levels, mine)[asked]
-        hashes, filled = phrases.hashes[asked], sums.any(1)
-        return _spread(hashes, bucket_edges(hashes, n_blocks), block["block"][0].as_py(), filled, sums[filled])
+        phrases, number = phrases_of(block), block["block"][0].as_py()
+        counts = _answers(replies, 0, phrases.edges, np.int32, 1)[:, 0]
+        sums = _context_sums(phrases, _levels(phrases, np.abs(counts), totals), counts < 0)
+        cells = enumerate(zip(phrases.edges[:-1], phrases.edges[1:]))
+        return _rows([(bucket, number, j - i, *_sparse(sums[i:j])) for bucket, (i, j) in cells if i < j], SUMS)
+
+    def add(cells: pa.Table, sums: pa.Table) -> pa.Table:
+        cells, sums = cells.sort_by("block"), sums.sort_by("block")
+        return _merge(cells, np.concatenate([_dense(row["filled"], row["numbers"], row["size"], np.float64, width) for row in sums.to_pylist()]), 1)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        phrases, levels, _, asked = tested(block, replies)
-        sums = np.zeros((len(phrases.hashes), width))
-        sums[asked] = _answers(replies, 1, bucket_edges(phrases.hashes[asked], n_blocks), np.float64, width)
+        phrases = phrases_of(block)
+        levels = _levels(phrases, np.abs(_answers(replies, 0, phrases.edges, np.int32, 1)[:, 0]), totals)
+        chance = _probabilities(phrases, levels, _answers(replies, 1, phrases.edges, np.float64, width))
         is_token = phrases.whole[1]
         text = np.repeat(np.arange(block.num_rows), np.diff(phrases.first))[is_token]
-        add = lambda x: np.bincount(text, x[is_token], block.num_rows)
+        add_up = lambda x: np.bincount(text, x[is_token], block.num_rows)
         known = levels[0].share > 1.5 / (totals.training + totals.distinct + 1)
         n_tokens = pa.array(np.diff(phrases.first) - 1, pa.int64())
-        columns = [block["doc_id"], n_tokens, pa.array(add(known).astype(np.int64)), pa.array(add(np.log10(levels[0].share))), pa.array(add(np.log10(_probabilities(phrases, levels, sums))))]
+        columns = [block["doc_id"], n_tokens, pa.array(add_up(known).astype(np.int64)), pa.array(add_up(np.log10(levels[0].share))), pa.array(add_up(np.log10(chance)))]
         return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    grouped = blocks.groupBy("block")
-    cells = grouped.applyInArrow(send, CELLS)
-    counts = cells.groupBy("bucket").applyInArrow(lambda bucket: _add_up(bucket, 0, np.int32, 1), REPLIES)
-    asked = grouped.cogroup(counts.groupBy("block")).applyInArrow(test, CELLS)
-    sums = asked.groupBy("bucket").applyInArrow(lambda bucket: _add_up(bucket, 1, np.float64, width), REPLIES)
-    return grouped.cogroup(counts.union(sums).groupBy("block")).applyInArrow(score, RESULT), totals
+    texts = blocks.groupBy("block")
+    cells = texts.applyInArrow(send, CELLS).groupBy("bucket")
+    counts = cells.applyInArrow(count, REPLIES)
+    sums = texts.cogroup(counts.groupBy("block")).applyInArrow(test, SUMS)
+    sums = cells.cogroup(sums.groupBy("bucket")).applyInArrow(add, REPLIES)
+    return texts.cogroup(counts.union(sums).groupBy("block")).applyInArrow(score, RESULT), totals
