@@ -15,7 +15,7 @@ A word or phrase that stands in every text costs a bucket one entry a block.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ from tabreg.llm.blocks import bucket_edges
 from tabreg.llm.textspans import as_bytes, mix, slices, split_words, word_hashes
 
 #: Tokens in a block. Cells between blocks and buckets get small with very many blocks; larger blocks make up for it.
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 21
 #: Taken off each count of a context's own next words, as seen pairs are rarer in new text.
 DISCOUNT = 0.5
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
@@ -184,14 +184,14 @@ def _context_sums(phrases: _Phrases, levels: list[_Level], tested: np.ndarray) -
 
 
 def _probabilities(phrases: _Phrases, levels: list[_Level], sums: np.ndarray) -> np.ndarray:
-    """Probability of each token after its longest state."""
+    """Probability of each token after its longest state; ``sums`` hold what own shares leave, then what they replace."""
     found = levels[0].share
     scale = [np.ones(len(found))]
     for k, level in enumerate(levels[1:], 1):
-        of_context = sums[phrases.context(k)]
+        of_context = sums[phrases.context(k)].astype(np.float64)
         of_context[~phrases.whole[k]] = 0
         replaced = sum(of_context[:, 1 + j] * scale[j] for j in range(k))
-        rest = (1 - of_context[:, 0]) / (1 - replaced)
+        rest = np.where(of_context[:, 0] > 0, of_context[:, 0], 1) / (1 - replaced)
         found = np.where(level.own, level.share, rest * found)
         scale = [s * rest for s in scale] + [np.ones(len(found))]
     return found
@@ -216,20 +216,18 @@ def _dense(filled: bytes, numbers: bytes, size: int, dtype: type, width: int) ->
     return out
 
 
-def _merge(cells: pa.Table, numbers: np.ndarray, step: int) -> pa.Table:
-    """Add up the ``numbers`` of equal hashes in a bucket and return each block the sums of its own.
+def _merge(cells: pa.Table, numbers: np.ndarray, step: int, finish: Callable) -> pa.Table:
+    """Add up the ``numbers`` of equal hashes in a bucket and return each block those of its own.
 
-    In the first step, the count of a phrase that occurs twice or more is negative for the one block that is to test it.
+    ``finish`` turns the sums into what is returned, given which blocks are the first with their hash.
     """
     sizes = cells["size"].to_pylist()
     hashes = np.concatenate([np.cumsum(_unpack(x, n, np.uint64), dtype=np.uint64) for x, n in zip(cells["hashes"].to_pylist(), sizes)])
     order = np.argsort(hashes, kind="stable")
     new = np.append(True, hashes[order][1:] != hashes[order][:-1])
     totals = np.add.reduceat(numbers[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-    if step == 0:
-        totals[new & (totals[:, 0] > 1)] *= -1
-    numbers[order] = totals
-    parts = np.split(numbers, np.cumsum(sizes)[:-1])
+    totals = finish(totals, new)
+    parts = np.split(totals[np.argsort(order)], np.cumsum(sizes)[:-1])
     bucket = cells["bucket"][0].as_py()
     return _rows([(block, bucket, step, n, *_sparse(part)) for block, n, part in zip(cells["block"].to_pylist(), sizes, parts)], REPLIES)
 
@@ -270,7 +268,14 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = 2, block_tokens: in
     def count(cells: pa.Table) -> pa.Table:
         cells = cells.sort_by("block")
         counts = [_unpack(x, n, np.int32) for x, n in zip(cells["numbers"].to_pylist(), cells["size"].to_pylist())]
-        return _merge(cells, np.concatenate(counts)[:, None], 0)
+        one_word = cells["bucket"][0].as_py() >= n_blocks
+
+        def finish(totals: np.ndarray, new: np.ndarray) -> np.ndarray:
+            """Negative for the one block that is to test a phrase. One occurrence of a longer phrase tells nothing."""
+            totals[new[:, None] & (totals > 1)] *= -1
+            return totals if one_word else np.where(totals == 1, 0, totals)
+
+        return _merge(cells, np.concatenate(counts)[:, None], 0, finish)
 
     def test(block: pa.Table, replies: pa.Table) -> pa.Table:
         phrases, number = phrases_of(block), block["block"][0].as_py()
@@ -281,12 +286,19 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = 2, block_tokens: in
 
     def add(cells: pa.Table, sums: pa.Table) -> pa.Table:
         cells, sums = cells.sort_by("block"), sums.sort_by("block")
-        return _merge(cells, np.concatenate([_dense(row["filled"], row["numbers"], row["size"], np.float64, width) for row in sums.to_pylist()]), 1)
+        parts = [_dense(row["filled"], row["numbers"], row["size"], np.float64, width) for row in sums.to_pylist()]
+
+        def finish(totals: np.ndarray, new: np.ndarray) -> np.ndarray:
+            """What the own shares of a state leave, in place of their sum, which single precision would round to one."""
+            totals[:, 0] = np.where(totals[:, 0] > 0, 1 - totals[:, 0], 0)
+            return totals.astype(np.float32)
+
+        return _merge(cells, np.concatenate(parts), 1, finish)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         phrases = phrases_of(block)
         levels = _levels(phrases, np.abs(_answers(replies, 0, phrases.edges, np.int32, 1)[:, 0]), totals)
-        chance = _probabilities(phrases, levels, _answers(replies, 1, phrases.edges, np.float64, width))
+        chance = _probabilities(phrases, levels, _answers(replies, 1, phrases.edges, np.float32, width))
         is_token = phrases.whole[1]
         text = np.repeat(np.arange(block.num_rows), np.diff(phrases.first))[is_token]
         add_up = lambda x: np.bincount(text, x[is_token], block.num_rows)
