@@ -273,7 +273,7 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = 2, block_tokens: in
         def finish(totals: np.ndarray, new: np.ndarray) -> np.ndarray:
             """Negative for the one block that is to test a phrase. One occurrence of a longer phrase tells nothing."""
             totals[new[:, None] & (totals > 1)] *= -1
-            return totals if one_word else np.where(totals == 1, 0, totals)
+            return np.where((totals == 1) & (not one_word), 0, totals).astype(np.int32)
 
         return _merge(cells, np.concatenate(counts)[:, None], 0, finish)
 
