@@ -32,8 +32,8 @@ BLOCK_TOKENS = 1 << 21
 DISCOUNT = 0.5
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 #: Bits of a hash beyond those that number all tokens. A word meets another's hash about once in a billion times, a
-#: longer phrase once in 65,000 times, which hardly moves a score.
-WORD_BITS, PHRASE_BITS = 30, 16
+#: longer phrase once in 16,000 times, which hardly moves a score.
+WORD_BITS, PHRASE_BITS = 30, 14
 PACKER = pa.Codec("zstd", 1)
 CELLS = "bucket int, block int, size int, hashes binary, numbers binary"
 SUMS = "bucket int, block int, size int, filled binary, numbers binary"
