@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabreg.functions.exprs import valid_positive
+from tabreg.functions.exprs import broadcast_if_small, valid_positive
 from tabreg.operators import cv as cvx
-from tabreg.operators.features import fill_structural
-from tabreg.operators.linear import Penalty
+from tabreg.operators.features import fill_structural, fit_linear_recipes
+from tabreg.operators.linear import LinearModel, Penalty, fit_by_group
 from tabreg.operators.metrics import append_errors, regression_metrics
 from tabreg.operators.tree_shap import tree_attributions
 from tabreg.plans.context import Workflow
-from tabreg.spec import (HOMES, ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO, LASSO_ALPHA, LINEAR, RIDGE_ALPHA)
+from tabreg.spec import (HOMES, ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO, LASSO_ALPHA, LINEAR, LOG1P_COLUMNS, RIDGE_ALPHA)
 
 LASSO = Penalty.lasso(LASSO_ALPHA)
 
@@ -280,3 +280,37 @@ def permutation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permutation importance per feature: mean, sample sd, min, max and positive shares."""
     from tabreg.operators import explain
     return explain.importance_summary(_permutation_table(spark, data_dir))
+
+
+def yearly_lassos(rows: DataFrame, flags: DataFrame) -> dict[int, LinearModel]:
+    """For each sale year but the first, a lasso of all unflagged earlier sales; ``rows`` carry ``_y``.
+
+    A row is copied to every later year's training set, so that one pass gives the statistics of all years.
+    """
+    years = sorted(int(r[0]) for r in rows.select("YrSold").distinct().collect())[1:]
+    if not years:
+        return {}
+    later = F.filter(F.array(*map(F.lit, years)), lambda year: year > F.col("YrSold"))
+    flagged = broadcast_if_small(flags.select("Id").distinct())
+    train = rows.join(flagged, "Id", "left_anti").select(*rows.columns, F.explode(later).alias("_year")).persist()
+    features = rows.drop("_y")
+    recipes = fit_linear_recipes(train, LINEAR.numeric(features), LINEAR.categorical(features), LOG1P_COLUMNS, "_year")
+    models = fit_by_group(train, recipes, [LASSO], "_year", "_y")
+    train.unpersist()
+    return {year: model for (year, _), model in models.items()}
+
+
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the lasso on each year's sales when it only knows earlier years, and the drift of mean log prices."""
+    wf = Workflow(spark, data_dir)
+    rows = cvx.training_rows(wf.homes).persist()
+    models = yearly_lassos(rows, wf.flags)
+    scored = cvx.per_fold(rows, models, ["YrSold", "_y"], "YrSold")
+    error = F.col("prediction_log") - F.col("_y")
+    tests = scored.groupBy(F.col("YrSold").cast("int").alias("sale_year")).agg(
+        F.count("*").alias("test_rows"), F.sqrt(F.avg(error ** 2)).alias("rmse_log"), F.avg(F.abs(error)).alias("mae_log"),
+        F.avg("_y").alias("mean_actual_log"), F.avg("prediction_log").alias("mean_prediction_log"))
+    flagged = broadcast_if_small(wf.flags.select("Id").distinct())
+    by_year = rows.join(flagged, "Id", "left_anti").groupBy(F.col("YrSold").cast("int").alias("year")).count()
+    trained = tests.join(by_year, F.col("year") < F.col("sale_year")).groupBy("sale_year").agg(F.sum("count").alias("train_rows"))
+    return tests.join(trained, "sale_year").select("sale_year", "train_rows", "test_rows", "rmse_log", "mae_log", "mean_actual_log", "mean_prediction_log")

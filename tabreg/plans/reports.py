@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.operators import profile
+from tabreg.operators.drift import feature_drift
 from tabreg.plans.context import Workflow
-from tabreg.spec import SKEW_COMPARISON_COLUMNS
+from tabreg.spec import HOMES, SKEW_COMPARISON_COLUMNS
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +118,10 @@ def approx_describe_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_per_sqft_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price per square foot of living area per neighborhood and sale year."""
     return profile.price_per_sqft(Workflow(spark, data_dir).dev())
+
+
+def listing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the listings has shifted from the sales that models learn from."""
+    wf = Workflow(spark, data_dir)
+    found = feature_drift(wf.homes.dropDuplicates(), wf.listings, HOMES.numeric(wf.homes), HOMES.categorical(wf.homes))
+    return found.withColumnsRenamed({"base_null_pct": "sales_null_pct", "new_null_pct": "listings_null_pct"})

@@ -223,3 +223,36 @@ SELECT coalesce(r.feature, f.feature) AS feature, coalesce(r.value, f.value) AS
        coalesce(r.c, 0)::BIGINT AS raw_count, coalesce(f.c, 0)::BIGINT AS filled_count
 FROM raw r FULL OUTER JOIN fil f ON r.feature = f.feature AND r.value IS NOT DISTINCT FROM f.value
 """
+
+
+LISTING_DRIFT_SQL = f"""
+WITH sales AS (SELECT DISTINCT * FROM homes),
+num AS (
+    SELECT 1 AS s, 0 AS l, feature, CASE WHEN isnan(x) THEN NULL ELSE x + 0.0 END AS x
+    FROM (SELECT {_NUMERIC} FROM sales) UNPIVOT INCLUDE NULLS (x FOR feature IN ({_NUMERIC}))
+    UNION ALL
+    SELECT 0, 1, feature, CASE WHEN isnan(x) THEN NULL ELSE x + 0.0 END
+    FROM (SELECT {_NUMERIC} FROM listings) UNPIVOT INCLUDE NULLS (x FOR feature IN ({_NUMERIC}))),
+cat AS (
+    SELECT 1 AS s, 0 AS l, feature, x FROM (SELECT {_CATEGORICAL} FROM sales) UNPIVOT INCLUDE NULLS (x FOR feature IN ({_CATEGORICAL}))
+    UNION ALL
+    SELECT 0, 1, feature, x FROM (SELECT {_CATEGORICAL} FROM listings) UNPIVOT INCLUDE NULLS (x FOR feature IN ({_CATEGORICAL}))),
+num_counts AS (SELECT feature, x, sum(s) AS s, sum(l) AS l FROM num WHERE x IS NOT NULL GROUP BY ALL),
+num_runs AS (
+    SELECT feature, x, s, l, min(x) FILTER (s > 0) OVER f AS low, max(x) FILTER (s > 0) OVER f AS high,
+        sum(s) OVER u / nullif(sum(s) OVER f, 0) AS s_upto, sum(l) OVER u / nullif(sum(l) OVER f, 0) AS l_upto
+    FROM num_counts WINDOW f AS (PARTITION BY feature), u AS (PARTITION BY feature ORDER BY x)),
+cat_counts AS (SELECT feature, x, sum(s) AS s, sum(l) AS l FROM cat WHERE x IS NOT NULL GROUP BY ALL),
+cat_shares AS (
+    SELECT feature, s, l, s / nullif(sum(s) OVER f, 0) AS s_share, l / nullif(sum(l) OVER f, 0) AS l_share
+    FROM cat_counts WINDOW f AS (PARTITION BY feature)),
+found AS (
+    SELECT feature, max(abs(s_upto - l_upto)) AS distance, sum(CASE WHEN x BETWEEN low AND high THEN 0 ELSE l END) AS unseen FROM num_runs GROUP BY feature
+    UNION ALL
+    SELECT feature, sum(abs(s_share - l_share)) / 2, sum(CASE WHEN s > 0 THEN 0 ELSE l END) FROM cat_shares GROUP BY feature),
+nulls AS (
+    SELECT feature, 100.0 * sum(s) FILTER (x IS NULL) / sum(s) AS s_null, 100.0 * sum(l) FILTER (x IS NULL) / sum(l) AS l_null
+    FROM (SELECT s, l, feature, x::VARCHAR AS x FROM num UNION ALL SELECT * FROM cat) GROUP BY feature)
+SELECT feature, coalesce(s_null, 0) AS sales_null_pct, coalesce(l_null, 0) AS listings_null_pct, distance, coalesce(unseen, 0)::BIGINT AS unseen
+FROM nulls LEFT JOIN found USING (feature)
+"""

@@ -63,6 +63,7 @@ CASES = [
     (reports.near_constant, reports_sql.NEAR_CONSTANT_SQL),
     (reports.true_missing_summary, reports_sql.TRUE_MISSING_SUMMARY_SQL),
     (reports.value_counts, reports_sql.VALUE_COUNTS_SQL),
+    (reports.listing_drift, reports_sql.LISTING_DRIFT_SQL),
 ]
 
 
@@ -75,7 +76,7 @@ def test_job_matches_sql(spark, sf0001, job, sql):
 
 ODD = [c for c in CASES if c[0].__name__ in {
     "holdout_split", "exclude_rows", "assign_folds", "validate_split", "align_predictions", "blend_predictions",
-    "offline_blend", "cross_fit_blend_weights", "near_constant", "duplicate_counts", "value_counts",
+    "offline_blend", "cross_fit_blend_weights", "near_constant", "duplicate_counts", "value_counts", "listing_drift",
     "trial_leaderboard", "validate_histories"}]
 
 
