@@ -72,7 +72,7 @@ def count_vocabulary(docs: DataFrame) -> Totals:
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             learn = batch["learn"].to_numpy(zero_copy_only=False)
-            for begin, part in slices(as_bytes(batch["text"]), 16 << 20):
+            for begin, part in slices(as_bytes(batch["text"]), 48 << 20):
                 tokens, first = _tokens(part)
                 taken = np.repeat(learn[begin : begin + len(part)], np.diff(first)) & (tokens != START)
                 found = np.unique(tokens[taken])
@@ -119,6 +119,7 @@ class _Phrases:
         for _ in range(depth):
             grams.append(mix(np.append(np.uint64(0), grams[-1][:-1]) * np.uint64(0x9E3779B97F4A7C15) + tokens))
         longer = np.concatenate([g[w] for g, w in zip(grams[1:], self.whole[1:])])
+        del grams
         longer, number = _number(longer, min(64, max(token_bits + PHRASE_BITS, 40)))
         words, word_number = _number(tokens, min(64, token_bits + WORD_BITS))
         self.hashes = np.concatenate([longer, words])
