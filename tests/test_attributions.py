@@ -1,11 +1,16 @@
 """Attributions add up to predictions, also where two sales share an Id."""
 
+from itertools import combinations
+from math import factorial
+
+import numpy as np
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tabreg.operators import cv
 from tabreg.operators.linear import Penalty
-from tabreg.operators.tree_shap import tree_attributions, tree_table
+from tabreg.operators.boosting import Trees
+from tabreg.operators.tree_shap import path_contributions, tree_attributions, tree_table
 from tabreg.plans import modelling
 from tabreg.plans.context import Workflow
 
@@ -45,3 +50,43 @@ def test_tree_attributions_of_a_known_tree(spark):
     assert len(found) == 9
     for k in range(0, 9, 3):
         assert abs(found[k]["base_value"] + sum(r["shap"] for r in found[k : k + 3]) - found[k]["prediction_log"]) < 1e-12
+
+
+def test_empty_leaves_get_contributions():
+    # "area > 10, then area > 20" has a branch that no row reaches.
+    table = tree_table(_tree(1, [("area", 10.0, None), ("area", 20.0, None), ("zone", None, "A")], [0.0, 4.0, 1.0, 7.0] * 2, [3.0, 2.0, 0.0, 4.0, 1.0, 2.0, 0.0, 3.0]))
+    assert np.allclose(table.base + table.contributions.sum(1), table.predictions)
+
+
+def _mean_below(trees, t, row, known, node=0):
+    """Prediction of one tree if only the features in ``known`` are."""
+    inner = trees.feature.shape[1]
+    if node >= inner:
+        return trees.values[t, node - inner]
+    bin_ = row[trees.feature[t, node]]
+    right = trees.low[t, node] <= bin_ <= trees.high[t, node] or bin_ == trees.missing[t, node]
+    if trees.feature[t, node] in known:
+        return _mean_below(trees, t, row, known, 2 * node + 1 + right)
+    leaves = lambda n: trees.weights[t, n - inner] if n >= inner else leaves(2 * n + 1) + leaves(2 * n + 2)
+    total = leaves(node)
+    return sum(leaves(c) / total * _mean_below(trees, t, row, known, c) for c in (2 * node + 1, 2 * node + 2)) if total else 0.0
+
+
+def test_path_contributions_are_shapley_values():
+    rng = np.random.default_rng(9)
+    n, nodes, leaves = 6, 7, 8
+    low = rng.integers(0, 6, (n, nodes))
+    weights = rng.integers(0, 5, (n, leaves)).astype(float)
+    trees = Trees(rng.integers(0, 4, (n, nodes)), low, low + 2, np.where(rng.random((n, nodes)) < 0.3, 0, -1), np.ones((n, nodes)), rng.normal(size=(n, leaves)), weights)
+    bins = rng.integers(0, 8, (20, 4))
+    base, shap = path_contributions(trees, bins, 4)
+    for row, found in zip(bins, shap):
+        for f in range(4):
+            want = 0.0
+            for size in range(4):
+                for known in combinations([x for x in range(4) if x != f], size):
+                    weight = factorial(size) * factorial(3 - size) / factorial(4)
+                    want += weight * sum(_mean_below(trees, t, row, {*known, f}) - _mean_below(trees, t, row, known) for t in range(n))
+            assert abs(found[f] - want) < 1e-9
+    # A row that ends in a leaf without training rows still gets the leaf's value.
+    assert np.allclose(base + shap.sum(1), trees.predict(bins))
