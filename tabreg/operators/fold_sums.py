@@ -53,7 +53,7 @@ def _encode(batch: pa.RecordBatch, numeric: list[str], levels: dict[str, list[st
     return z
 
 
-def _recipe(sums: np.ndarray, medians: dict[str, float], numeric: list[str], levels: dict[str, list[str]]) -> np.ndarray:
+def fold_recipe(sums: np.ndarray, medians: dict[str, float], numeric: list[str], levels: dict[str, list[str]]) -> np.ndarray:
     """The linear recipe of a training set with these ``sums``: encoded columns to ``[1, design, y]``."""
     size, n, p = len(sums), sums[0, 0], len(numeric)
     unit, columns = np.eye(size), []
@@ -72,20 +72,20 @@ def _recipe(sums: np.ndarray, medians: dict[str, float], numeric: list[str], lev
     return np.column_stack([unit[0], *columns, unit[-1]])
 
 
-def score_penalties(rows: DataFrame, folds: list[Column], penalties: list[Penalty], spec: TableSpec = LINEAR,
-                    log1p=LOG1P_COLUMNS, n_folds: int = N_FOLDS) -> list[FoldScore]:
-    """Out-of-fold errors of every penalty under every fold assignment in ``folds`` (numbered from 1).
+def design_sources(sums: np.ndarray, numeric: list[str], levels: dict[str, list[str]]) -> np.ndarray:
+    """For each design column of a training set's recipe, the place of its source among numbers, then categories."""
+    sources, at = list(range(len(numeric))), 1 + 2 * len(numeric)
+    for j, known in enumerate(levels.values(), len(numeric)):
+        sources += [j] * max(0, np.count_nonzero(sums[0, at : at + len(known)] > 0) - 1)
+        at += len(known) + 1
+    return np.array(sources, int)
 
-    ``rows`` carry ``_y`` = ln(target). Raises if a fit doesn't converge.
+
+def sum_products(prepared: DataFrame, numeric: list[str], levels: dict[str, list[str]], n_folds: int) -> dict[int, np.ndarray]:
+    """Summed products of the encoded columns, by assignment times ``n_folds`` plus fold.
+
+    ``_folds`` holds a row's fold under each assignment.
     """
-    numeric, categorical = spec.numeric(rows), spec.categorical(rows)
-    prepared = fill_structural(log1p_columns(rows, [c for c in log1p if c in rows.columns])).select(
-        "_y", F.array(*folds).alias("_folds"), *[F.col(c).cast("double").alias(c) for c in numeric], *categorical)
-    levels = fit_category_stats(prepared, categorical)[1]
-    levels = next(iter(levels.values())) if levels else {c: [] for c in categorical}
-    trained = F.flatten(F.transform("_folds", lambda k, i: F.transform(
-        F.filter(F.sequence(F.lit(1), F.lit(n_folds)), lambda g: g != k), lambda g: i * n_folds + g)))
-    medians = fit_medians(prepared.select(F.explode(trained).alias("_g"), *numeric), numeric, "_g")
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -108,19 +108,37 @@ def score_penalties(rows: DataFrame, folds: list[Column], penalties: list[Penalt
     lines = (prepared.mapInArrow(products, "g int, line int, m array<double>").groupBy("g", "line")
              .agg(vector_to_array(Summarizer.sum(array_to_vector("m"))).alias("m")).toArrow().sort_by([("g", "ascending"), ("line", "ascending")]))
     if not lines.num_rows:
-        return []
+        return {}
     size = len(lines["m"][0])
     matrices = lines["m"].combine_chunks().flatten().to_numpy().reshape(-1, size, size).copy()
     flags = np.r_[0, 1 + len(numeric) : size - 1]
     matrices[:, flags[:, None], flags] = np.rint(matrices[:, flags[:, None], flags])  # Spark's sums of counts are a hair off
-    sums = dict(zip(lines["g"].to_numpy()[::size].tolist(), matrices))
+    return dict(zip(lines["g"].to_numpy()[::size].tolist(), matrices))
+
+
+def score_penalties(rows: DataFrame, folds: list[Column], penalties: list[Penalty], spec: TableSpec = LINEAR,
+                    log1p=LOG1P_COLUMNS, n_folds: int = N_FOLDS) -> list[FoldScore]:
+    """Out-of-fold errors of every penalty under every fold assignment in ``folds`` (numbered from 1).
+
+    ``rows`` carry ``_y`` = ln(target). Raises if a fit doesn't converge.
+    """
+    numeric, categorical = spec.numeric(rows), spec.categorical(rows)
+    prepared = fill_structural(log1p_columns(rows, [c for c in log1p if c in rows.columns])).select(
+        "_y", F.array(*folds).alias("_folds"), *[F.col(c).cast("double").alias(c) for c in numeric], *categorical)
+    levels = fit_category_stats(prepared, categorical)[1]
+    levels = next(iter(levels.values())) if levels else {c: [] for c in categorical}
+    trained = F.flatten(F.transform("_folds", lambda k, i: F.transform(
+        F.filter(F.sequence(F.lit(1), F.lit(n_folds)), lambda g: g != k), lambda g: i * n_folds + g)))
+    medians = fit_medians(prepared.select(F.explode(trained).alias("_g"), *numeric), numeric, "_g")
+
+    sums = sum_products(prepared, numeric, levels, n_folds)
     out = []
     for i in range(len(folds)):
         own = {k: sums[i * n_folds + k] for k in range(1, n_folds + 1) if i * n_folds + k in sums}
         everything = sum(own.values())
         for k, held_out in own.items():
             train = everything - held_out
-            recipe = _recipe(train, medians[i * n_folds + k], numeric, levels)
+            recipe = fold_recipe(train, medians[i * n_folds + k], numeric, levels)
             stats = GramStats(train[0, 0], recipe.T @ train @ recipe)
             for penalty in penalties:
                 b, w, converged = solve(stats, penalty)

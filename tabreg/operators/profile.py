@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tabreg.functions.exprs import adjusted_skew, broadcast_if_small, pearson, unpivot_columns, valid_positive
+from tabreg.operators.selection import quantiles
 from tabreg.spec import HOMES, PROFILE_ONLY_RULES, STRUCTURAL_RULES, StructuralRule, TableSpec
 from tabreg.operators.features import fill_structural, fit_category_stats, guard_expr, position_expr
 
@@ -183,8 +184,8 @@ def _scales(dev: DataFrame, spec: TableSpec) -> DataFrame:
 def iqr_summary(dev: DataFrame, spec: TableSpec = HOMES, k: float = 1.5) -> DataFrame:
     """Quartile fences (linear interpolation) of y and ln y, and counts strictly outside."""
     s = _scales(dev, spec)
-    q = (s.groupBy("scale").agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-         .select("scale", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    quartiles = [(*g, *q) for g, (_, q) in quantiles(s, ["scale"], "v", [0.25, 0.75]).items()]
+    q = (dev.sparkSession.createDataFrame(quartiles, "scale string, q1 double, q3 double")
          .withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("lower", F.col("q1") - k * F.col("iqr"))
          .withColumn("upper", F.col("q3") + k * F.col("iqr")))
@@ -400,10 +401,7 @@ def approx_describe_target(dev: DataFrame, spec: TableSpec = HOMES, accuracy: in
 def price_per_sqft(dev: DataFrame, spec: TableSpec = HOMES, area: str = "GrLivArea",
                    by: tuple[str, str] = ("Neighborhood", "YrSold")) -> DataFrame:
     """Median and quartiles of target per unit of living area, per neighborhood and sale year."""
-    d = dev.where(valid_positive(spec.target) & (F.col(area) > 0))
-    ppsf = F.col(spec.target) / F.col(area)
-    return (d.groupBy(F.col(by[0]).alias("neighborhood"), F.col(by[1]).cast("int").alias("year"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("sales"),
-                 F.percentile(ppsf, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-            .select("neighborhood", "year", "sales", F.col("q")[1].alias("median_ppsf"),
-                    F.col("q")[0].alias("q1_ppsf"), F.col("q")[2].alias("q3_ppsf")))
+    d = dev.where(valid_positive(spec.target) & (F.col(area) > 0)).select(
+        F.col(by[0]).alias("neighborhood"), F.col(by[1]).cast("int").alias("year"), (F.col(spec.target) / F.col(area)).alias("ppsf"))
+    rows = [(*g, n, *q) for g, (n, q) in quantiles(d, ["neighborhood", "year"], "ppsf", [0.5, 0.25, 0.75]).items()]
+    return dev.sparkSession.createDataFrame(rows, "neighborhood string, year int, sales bigint, median_ppsf double, q1_ppsf double, q3_ppsf double")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.exprs import broadcast_if_small, valid_positive
 from tabreg.operators import cv as cvx
+from tabreg.operators.elimination import eliminate
 from tabreg.operators.features import fill_structural, fit_linear_recipes
 from tabreg.operators.linear import LinearModel, Penalty, fit_by_group
 from tabreg.operators.metrics import append_errors, regression_metrics
@@ -253,6 +254,17 @@ def ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("variant", "cv_rmse_mean", "cv_rmse_std", "pooled_rmse", "holdout_rmse", "models")
 
 
+def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features that a ridge regression can do without, in the order of their removal, with both errors after each step."""
+    wf = Workflow(spark, data_dir)
+    rows = cvx.training_rows(wf.cv_rows()).withColumnRenamed("fold", "_fold").persist()
+    holdout = cvx.training_rows(wf.split.holdout_split.holdout(wf.homes))
+    steps = eliminate(rows, holdout, RIDGE_ALPHA)
+    rows.unpersist()
+    return spark.createDataFrame([(s.step, s.removed, s.features, s.cv_rmse, s.holdout_rmse) for s in steps],
+                                 "step int, removed string, features int, cv_rmse double, holdout_rmse double")
+
+
 PERMUTATION_REPEATS = 5
 
 
