@@ -105,9 +105,9 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mixture of all sources by weight takes of every document."""
+    """Words that a mixture of all sources by weight takes of every document, and the shards that get it."""
     plan = plan_mixture(_table(spark, folder, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

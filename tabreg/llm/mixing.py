@@ -4,7 +4,8 @@ Each source's documents fall into blocks by a permuting hash. A source is drawn
 holds it, and then as many single blocks as still fit; the rest is filled document by document from the next few. A tree of
 multivariate hypergeometric draws splits the block quotas of all sources among the output shards, so that every
 shard gets its fair and exact share of each source without any shuffle of the corpus. Only the sizes of sources
-and blocks reach the driver, and there are at most about ``MAX_BLOCKS`` of these at any scale.
+and blocks reach the driver, and there are at most about ``MAX_BLOCKS`` of these at any scale. Where that is too few
+for all shards, the tree deals blocks to groups of shards, and a hash spreads a group's documents evenly over them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ BLOCK_WORDS = 50_000
 MAX_BLOCKS = 50_000
 SHARD_WORDS = 2_000_000
 MAX_REPEATS = 3
+#: Blocks that a leaf of the tree needs on average, so that each gets its share of every larger source.
+LEAF_BLOCKS = 40
 
 
 def target_words(sizes: np.ndarray, weights: np.ndarray, repeats: int = MAX_REPEATS) -> np.ndarray:
@@ -46,6 +49,13 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_quotas(part, left, rng), split_quotas(quotas - part, shards - left, rng)])
 
 
+def shard_groups(words: int, blocks: int, shard_words: int = SHARD_WORDS) -> tuple[int, int]:
+    """Leaves of the splitting tree, and shards in each, for so many words in so many drawn blocks."""
+    shards = max(1, round(words / shard_words))
+    groups = min(shards, max(1, blocks // LEAF_BLOCKS))
+    return groups, -(-shards // groups)
+
+
 def _fill(docs: pd.DataFrame) -> pd.DataFrame:
     """Of a few blocks' documents, those that fill the room, largest first; rows with one id go together."""
     sizes = docs.groupby("doc_id", dropna=False)["size"].sum().reset_index().sort_values(["size", "doc_id"], ascending=[False, True])
@@ -97,7 +107,7 @@ def plan_mixture(docs: DataFrame, seed: int = 11, shard_words: int = SHARD_WORDS
             some.append(b)
             sure += words[k, b] - largest[k, b]
         partial[k] = (some, float(room))
-    shards = max(1, round(int(sizes.sum()) / shard_words))
+    shards, parts = shard_groups(int(sizes.sum()), sum(map(len, draws)), shard_words)
     quotas = split_quotas(np.array([len(x) for x in draws], np.int64), shards, rng) if draws else np.zeros((0, 0), int)
     taken: dict[tuple[int, int], list[int]] = {}
     for k, blocks in enumerate(draws):
@@ -114,6 +124,8 @@ def plan_mixture(docs: DataFrame, seed: int = 11, shard_words: int = SHARD_WORDS
     rows = docs.select(F.struct(*own).alias("__row"), F.col("doc_id").cast("bigint").alias("__doc"), F.col("source").cast("string").alias("source"), size.alias("size"), permuted.alias("u"))
     rows = in_block(rows, F.col("u")).join(F.broadcast(taken), ["k", "block"], "left").join(single, F.col("__doc").eqNullSafe(F.col("__id")), "left")
     drawn = F.concat(F.coalesce("in_block", F.array().cast("array<int>")), F.when(F.col("shard").isNotNull(), F.array("shard")).otherwise(F.array().cast("array<int>")))
+    if parts > 1:
+        drawn = F.transform(drawn, lambda group, copy: (group * parts + F.pmod(F.xxhash64(F.lit(seed), F.col("__doc"), copy), F.lit(parts))).cast("int"))
     return rows.select("__row.*", "size", "source_size", "target", drawn.alias("shards"))
 
 

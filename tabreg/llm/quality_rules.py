@@ -1,13 +1,14 @@
 """Quality rules for documents whose limits adapt to each language and source.
 
 Fixed cutoffs suit one kind of text. Here, mergeable quantile sketches describe what is usual for a language and
-source, and a document fails where it lies far outside. Small groups use the merged sketch of their language,
-small languages that of the corpus. All steps are built-in Spark functions.
+source, and a document fails where it lies far outside. A sketch counts values in logarithmic bins, so that merging is
+adding and reruns agree. The smaller a group, the more its limits lean on those of its language, and these on those of
+the corpus. All steps are built-in Spark functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.llm.shared_folder import stored
@@ -15,12 +16,16 @@ from tabreg.llm.shared_folder import stored
 BLANKS = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
-#: Documents that a group needs for limits of its own.
-LEAST_GROUP = 200
-#: A document fails beyond the median by this many times the distance from the median to the quartile, plus slack.
-REACH = 8.0
-#: Measured shares and means, and the slack that near-constant groups still allow.
-MEASURES = {"word_length": 2.0, "symbols_per_word": 0.05, "repeated_words": 0.2, "repeated_lines": 0.2}
+#: A group of this many documents leans on its own texts and on its language by halves.
+LEAN = 200
+#: A document fails beyond the median by more than this many times the distance from the median to the upper quantile.
+REACH = 5.0
+UPPER = 0.9
+#: Relative width of a sketch's bins.
+BIN = 0.002
+#: The bin of zero lies below those of all positive doubles.
+ZERO_BIN = -1_000_000
+MEASURES = ("word_length", "symbols_per_word", "repeated_words", "repeated_lines")
 
 
 def _repeated(words: str, size: int = 3) -> tuple[dict[str, Column], ...]:
@@ -54,18 +59,30 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
-def _limits(measured: DataFrame) -> DataFrame:
-    """For each language and source, the highest value that each measure may have."""
-    sketches = measured.where("n_words > 0").groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
-    sketches = stored(sketches, "sketches")
-    merge = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
-    top = lambda m: F.kll_sketch_get_quantile_double(m, F.lit(0.5)) + REACH * (F.kll_sketch_get_quantile_double(m, F.lit(0.75)) - F.kll_sketch_get_quantile_double(m, F.lit(0.5))) + MEASURES[m]
-    named = lambda df, of: df.select(*(c for c in ("lang", "source") if c in df.columns), F.col("n").alias(f"n_{of}"), *(top(m).alias(f"{m}_{of}") for m in MEASURES))
-    own = named(sketches, "own")
-    lang = named(sketches.groupBy("lang").agg(*merge), "lang").withColumnRenamed("lang", "__lang")
-    both = own.join(lang, F.col("lang").eqNullSafe(F.col("__lang"))).crossJoin(named(sketches.agg(*merge), "all"))
-    limit = lambda m: F.when(F.col("n_own") >= LEAST_GROUP, F.col(f"{m}_own")).when(F.col("n_lang") >= LEAST_GROUP, F.col(f"{m}_lang")).otherwise(F.col(f"{m}_all"))
-    return both.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), *(limit(m).alias(f"max_{m}") for m in MEASURES))
+def _reach(cells: DataFrame, by: list[str], name: str) -> DataFrame:
+    """Documents and limit of each measure by group, from the merged sketches; a group has at most as many rows as bins."""
+    cells = cells.groupBy(*by, "measure", "bin").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*by, "measure")
+    cells = cells.withColumns({"below": F.sum("n").over(group.orderBy("bin")), "all": F.sum("n").over(group)})
+    value = lambda share: F.min(F.when(F.col("below") >= share * F.col("all"), F.when(F.col("bin") == ZERO_BIN, 0.0).otherwise(F.exp(F.col("bin") * BIN))))
+    limit = value(0.5) + REACH * (value(UPPER) - value(0.5))
+    return cells.groupBy(*by, "measure").agg(F.max("all").alias(f"n_{name}"), limit.alias(f"limit_{name}"))
+
+
+def fit_limits(measured: DataFrame) -> DataFrame:
+    """For each ``__lang`` and ``__source``, the highest value that each measure may have (``max_...``).
+
+    Texts that fail the base rules say nothing about what is usual; a group of only such texts has no limits.
+    """
+    long = measured.where("NOT base_failed").select("lang", "source", F.inline(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("v")) for m in MEASURES))))
+    place = F.when(F.col("v") > 0, F.round(F.log("v") / BIN).cast("int")).otherwise(ZERO_BIN)
+    cells = stored(long.groupBy("lang", "source", "measure", place.alias("bin")).agg(F.count("*").alias("n")), "sketches")
+    lang = _reach(cells, ["lang"], "lang").withColumnsRenamed({"lang": "__l", "measure": "__m"})
+    both = _reach(cells, ["lang", "source"], "own").join(lang, F.col("lang").eqNullSafe(F.col("__l")) & (F.col("measure") == F.col("__m")))
+    both = both.join(_reach(cells, [], "corpus"), "measure")
+    lean = lambda name, on: (F.col(f"n_{name}") * F.col(f"limit_{name}") + LEAN * on) / (F.col(f"n_{name}") + LEAN)
+    limit = lean("own", lean("lang", F.col("limit_corpus")))
+    return both.groupBy(F.col("lang").alias("__lang"), F.col("source").alias("__source")).agg(*(F.max(F.when(F.col("measure") == m, limit)).alias(f"max_{m}") for m in MEASURES))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -73,16 +90,16 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     A document fails the base rules with fewer than 50 words, or with over half its words in repeated three-word
     windows. Others are kept if no measure exceeds the limit of their language and source, null being one of each.
-    Null and empty texts fail; repeated rows are judged alike and counted; no rows give no rows.
+    A single symbol or repeated line is never held against a text. Null and empty texts fail; repeated rows are judged alike and counted; no rows give no rows.
     """
-    per_word = lambda c: F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words"))
+    share = lambda found, of: F.when(F.col(of) > 0, F.greatest(found, F.lit(0)) / F.col(of)).otherwise(0.0)
     measured = text_measures(docs).withColumns({
-        "word_length": per_word("word_chars"), "symbols_per_word": per_word("n_symbols"), "repeated_words": per_word("n_repeat_words"),
-        "repeated_lines": F.when(F.col("n_lines") > 0, F.col("n_dup_lines") / F.col("n_lines")),
+        "word_length": share(F.col("word_chars"), "n_words"), "repeated_words": share(F.col("n_repeat_words"), "n_words"),
+        "symbols_per_word": share(F.col("n_symbols") - 1, "n_words"), "repeated_lines": share(F.col("n_dup_lines") - 1, "n_lines"),
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
     })
     measured = stored(measured, "measures")
-    joined = measured.join(_limits(measured), F.col("lang").eqNullSafe(F.col("__lang")) & F.col("source").eqNullSafe(F.col("__source")), "left")
+    joined = measured.join(fit_limits(measured), F.col("lang").eqNullSafe(F.col("__lang")) & F.col("source").eqNullSafe(F.col("__source")), "left")
     usual = ~F.col("base_failed")
     for m in MEASURES:
         usual &= F.col(m) <= F.col(f"max_{m}")
