@@ -2,29 +2,27 @@
 
 Trial 0 is the baseline penalty; trial i draws log10(alpha) uniformly from
 [-5, -2] with a seeded hash of (study, i), so a resumed study draws the
-same values.  Trials already in the log for the study are not run again.
-Every trial is a full five-fold cross-validation on the fixed folds, and
-all of them are fitted from one pass: the fold designs and Gram matrices
-do not depend on the penalty.
+same values.  Finished trials are in a log and are not run again; changed
+data or settings are refused.  Every trial is a full five-fold
+cross-validation on the fixed folds, scored from one pass over the rows.
 """
 
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.operators import cv as cvx
+from tabreg.operators.fold_sums import score_penalties
 from tabreg.operators.linear import Penalty
 from tabreg.plans.context import Workflow
+from tabreg.sources.model_store import fingerprint, shared_folder
+from tabreg.sources.trial_log import TrialLog
 from tabreg.spec import DEFAULT_SEED, LASSO_ALPHA
 
 STUDY = "lasso_tuning_s000"
-TRIAL_SCHEMA = ("trial_id bigint, study string, number int, state string, value double, "
-                "params map<string,double>, fold_scores array<double>, source string, "
-                "datetime_start timestamp, datetime_complete timestamp")
 
 
 def sampled_alpha(study: str, number: int, seed: int = DEFAULT_SEED, low: float = -5.0, high: float = -2.0) -> float:
@@ -36,37 +34,31 @@ def sampled_alpha(study: str, number: int, seed: int = DEFAULT_SEED, low: float
     return 10 ** (low + (high - low) * u)
 
 
-def run_study(spark: SparkSession, data_dir: str, budget: int = 12, study: str = STUDY,
-              log: DataFrame | None = None) -> DataFrame:
-    """Runs the trials of ``study`` that the log lacks, up to ``budget`` trials; returns the new log rows."""
-    wf = Workflow(spark, data_dir)
-    log = wf.table("trials") if log is None else log
-    done = {r["number"] for r in log.where(F.col("study") == study).select("number").distinct().collect()}
-    todo = [n for n in range(budget) if n not in done]
-    if not todo:
-        return spark.createDataFrame([], TRIAL_SCHEMA)
-    alphas = {n: sampled_alpha(study, n) for n in todo}
-    pens = {n: Penalty.lasso(a) for n, a in alphas.items()}
-    started = datetime.now(timezone.utc).replace(tzinfo=None)
-    res = cvx.cross_validate_linear(wf.cv_rows(), list(dict.fromkeys(pens.values())))
-    parts = None
-    for n, pen in pens.items():
-        s = cvx.fold_scores(res.oof(pen)).select(F.lit(n).alias("number"), "fold", "rmse_log")
-        parts = s if parts is None else parts.unionByName(s)
-    per = parts.groupBy("number").agg(F.sort_array(F.collect_list(F.struct("fold", "rmse_log"))).alias("f"))
-    scores = {r["number"]: [x["rmse_log"] for x in r["f"]] for r in per.collect()}
-    finished = datetime.now(timezone.utc).replace(tzinfo=None)
-    base_id = int(hashlib.md5(study.encode()).hexdigest()[:8], 16) * 10_000
-    rows = [(base_id + n, study, n, "COMPLETE", float(sum(scores[n]) / len(scores[n])), {"alpha": alphas[n]},
-             scores[n], "baseline" if n == 0 else "sampled", started, finished) for n in todo]
-    return spark.createDataFrame(rows, TRIAL_SCHEMA)
+def resume_study(rows: DataFrame, path: str, budget: int = 12, study: str = STUDY, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Runs the trials below ``budget`` that the log at ``path`` lacks, and returns all finished ones.
 
-
-def append_trials(trials: DataFrame, path: str) -> None:
-    """Appends trial rows to a Parquet trial log."""
-    trials.write.mode("append").parquet(path)
+    ``rows`` carry ``_y`` = ln(target) and ``_fold``.
+    """
+    log = TrialLog(rows.sparkSession, path, study, fingerprint(rows, ("lasso", seed)))
+    finished = log.finished()
+    alphas = {n: sampled_alpha(study, n, seed) for n in range(budget) if n not in finished}
+    if alphas:
+        errors: dict[Penalty, list[float]] = {}
+        for s in sorted(score_penalties(rows, [F.col("_fold")], [Penalty.lasso(a) for a in alphas.values()]), key=lambda s: s.fold):
+            errors.setdefault(s.penalty, []).append((s.squared_error / s.rows) ** 0.5)
+        for number, alpha in alphas.items():
+            if found := errors.get(Penalty.lasso(alpha)):
+                log.append(number, {"alpha": alpha}, found)
+    return log.trials().drop("fitted_on")
 
 
 def tuning_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New trials of the lasso study (baseline first), each a five-fold CV, ranked by mean fold RMSE."""
-    return run_study(spark, data_dir).orderBy("value", "number")
+    """Finished trials of the lasso study (baseline first), each a five-fold CV, best mean fold RMSE first.
+
+    Each folder of tables has its own log in the shared folder.
+    """
+    rows = cvx.training_rows(Workflow(spark, data_dir).cv_rows()).withColumnRenamed("fold", "_fold").persist()
+    path = f"{shared_folder(spark)}/trials/{hashlib.md5(data_dir.encode()).hexdigest()}"
+    trials = resume_study(rows, path)
+    rows.unpersist()
+    return trials.orderBy("value", "number")
