@@ -1,12 +1,15 @@
 """Errors taken from summed products equal those of rows scored one by one."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabreg.operators import cv
-from tabreg.operators.fold_sums import score_penalties
-from tabreg.operators.linear import Penalty
+from tabreg.operators.features import fit_linear_recipes, training_groups
+from tabreg.operators.fold_sums import fit_folds, score_penalties
+from tabreg.operators.linear import Penalty, fit_by_group
 from tabreg.plans.context import Workflow
+from tabreg.spec import TableSpec
 
 
 def test_errors_equal_row_by_row_scores(spark, sf0001):
@@ -22,3 +25,22 @@ def test_errors_equal_row_by_row_scores(spark, sf0001):
             assert s.rows == expected[fold]["rows"]
             assert (s.squared_error / s.rows) ** 0.5 == pytest.approx(expected[fold]["rmse_log"], rel=1e-7)
             assert s.nonzero == (plain.models[penalty][fold].weights != 0).sum()
+
+
+def test_fold_models_equal_fits_on_copied_rows(spark):
+    rng = np.random.default_rng(4)
+    # Level z stands in one fold only, c is null throughout, and a has gaps.
+    rows = [(i % 4 + 1, float(rng.normal(12, 0.3)), None if i % 7 == 0 else float(rng.integers(0, 9)), float(rng.integers(100, 900)),
+             "z" if i % 40 == 1 else None if i % 11 == 0 else "uvw"[i % 3], None) for i in range(400)]
+    rows = spark.createDataFrame(rows, "_fold int, _y double, a double, b double, d string, c string")
+    ridge = Penalty.ridge(2.0)
+    found = fit_folds(rows, "_fold", [ridge], TableSpec(), ["b"], 4)[ridge]
+    copied = training_groups(rows, "_fold", 4, "_g")
+    recipes = fit_linear_recipes(copied, ["a", "b"], ["d", "c"], ["b"], "_g")
+    expected = fit_by_group(copied, recipes, [ridge], "_g", "_y")
+    assert sorted(found) == sorted(recipes) == [1, 2, 3, 4]
+    for k, model in found.items():
+        recipe = model.recipe
+        assert (recipe.slots, recipe.modes, recipe.vocab, recipe.medians) == (recipes[k].slots, recipes[k].modes, recipes[k].vocab, recipes[k].medians)
+        assert np.allclose([recipe.moments[c] for c in "ab"], [recipes[k].moments[c] for c in "ab"], rtol=1e-10)
+        assert np.allclose(model.weights, expected[k, ridge].weights, atol=1e-9) and model.intercept == pytest.approx(expected[k, ridge].intercept)
