@@ -223,6 +223,16 @@ def test_learned_verdicts_follow_the_url_not_its_domain(spark):
     assert len(blocked & set(range(50))) <= 5 and len(blocked & set(range(50, 100))) >= 45
 
 
+def test_learned_verdicts_know_domains_with_both_verdicts(spark):
+    # Made-up URLs of one form: nine in ten decided ones of bald.com are blocked, one in ten of kung.com.
+    urls = [f"https://{host}.com/{'xy'[(k % 10 == 0) == (host == 'bald')]}/{k * 7919 % 9000 + 1000}" for host in ("bald", "kung") for k in range(1000)]
+    unruled = [f"https://{host}.com/z/{k * 6007 % 9000 + 1000}" for host in ("bald", "kung") for k in range(50)]
+    pages = spark.createDataFrame(list(enumerate(unruled + urls)), "page_id bigint, url string")
+    rules = {f"{host}.com/{path}/": verdict for host in ("bald", "kung") for path, verdict in (("x", "block"), ("y", "allow"))}
+    blocked = {r["page_id"] for r in filter_urls(pages, rules).where("verdict = 'block' and rule is null").collect()}
+    assert len(blocked & set(range(50))) >= 40 and len(blocked & set(range(50, 100))) <= 10
+
+
 def test_resampling_rejects_what_the_labels_reject(spark, docs):
     good = [r["text"] for r in docs.where("doc_id > 13").collect()]
     bad = [t + " %%%$$$ ###!!! %%%$$$" for t in good]
