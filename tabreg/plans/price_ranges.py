@@ -22,7 +22,7 @@ def _fitted(wf: Workflow) -> tuple[dict[int, LinearModel], RangeWidths]:
 
 
 def _ranged(rows: DataFrame, keep: list[str], models: dict[int, LinearModel], widths: RangeWidths) -> DataFrame:
-    scored = rows.select(*keep, "Neighborhood", cvx.fold_mean(models).alias("_p"), widths.width("Neighborhood").alias("_q"))
+    scored = cvx.score_fold_mean(rows, models, [*keep, "Neighborhood"], "_p").select("*", widths.width("Neighborhood").alias("_q"))
     return scored.select(*keep, "Neighborhood", F.exp(F.col("_p") - F.col("_q")).alias("low"), F.exp("_p").alias("price"), F.exp(F.col("_p") + F.col("_q")).alias("high"))
 
 

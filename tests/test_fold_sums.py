@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabreg.operators import cv
-from tabreg.operators.features import fit_linear_recipes, training_groups
+from tabreg.operators.features import LinearRecipe, fit_linear_recipes, training_groups
 from tabreg.operators.fold_sums import fit_folds, score_penalties
-from tabreg.operators.linear import Penalty, fit_by_group
+from tabreg.operators.linear import LinearModel, Penalty, fit_by_group
 from tabreg.plans.context import Workflow
 from tabreg.spec import TableSpec
 
@@ -44,3 +44,18 @@ def test_fold_models_equal_fits_on_copied_rows(spark):
         assert (recipe.slots, recipe.modes, recipe.vocab, recipe.medians) == (recipes[k].slots, recipes[k].modes, recipes[k].vocab, recipes[k].medians)
         assert np.allclose([recipe.moments[c] for c in "ab"], [recipes[k].moments[c] for c in "ab"], rtol=1e-10)
         assert np.allclose(model.weights, expected[k, ridge].weights, atol=1e-9) and model.intercept == pytest.approx(expected[k, ridge].intercept)
+
+
+def test_batches_score_like_the_expression_in_a_short_plan(spark):
+    recipe = lambda shift: LinearRecipe(["LotArea", "YrSold"], ["Street", "GarageType"], ["LotArea"], {"LotArea": 8.0 + shift, "YrSold": 2008.0},
+                                        {"LotArea": (9.0, 0.5), "YrSold": (2008.0, 1.0)}, {"Street": "Pave", "GarageType": "Attchd"}, {"Street": ["Grvl", "Pave"], "GarageType": ["Attchd", "Detchd", "No Garage"]}, rules=())
+    models = {k: LinearModel(recipe(k), 12.0 + k, np.array([0.3, 0.0, 0.2 * k, -0.1, 0.05])) for k in (1, 2, 4)}
+    table = [(1, 1, 8000.0, 2006, "Pave", "Detchd", 0.0), (2, 2, None, 2007, None, None, 0.0), (3, 4, 90.0, None, "new", None, 200.0), (4, 3, 70.0, 2008, "Grvl", "Attchd", 1.0), (4, 1, 70.0, 2008, "Grvl", "Attchd", 1.0)]
+    rows = spark.createDataFrame(table, "Id long, fold int, LotArea double, YrSold int, Street string, GarageType string, GarageArea double")
+    scored = cv.score_fold_mean(rows, models, ["Id", "fold"])
+    expected = rows.select("Id", "fold", cv.fold_mean(models)).collect()
+    assert np.allclose(sorted(map(tuple, scored.collect())), sorted(map(tuple, expected)))
+    own = rows.where("fold != 3").select("Id", cv.by_fold(models)).collect()
+    assert np.allclose(sorted(map(tuple, cv.per_fold(rows, models, ["Id"]).collect())), sorted(map(tuple, own)))
+    priced = scored.withColumn("price", F.exp("prediction_log")).where("price > 0 and price < 1e9")
+    assert priced._jdf.queryExecution().optimizedPlan().toString().count("Detchd") == 0
