@@ -17,7 +17,6 @@ def _fitted(wf: Workflow) -> tuple[dict[int, LinearModel], RangeWidths]:
     errors = fitted.oof(LASSO, ["Neighborhood", "fold", "SalePrice"]).select("Neighborhood", "abs_error_log").persist()
     widths = fit_widths(errors, "Neighborhood", "abs_error_log")
     errors.unpersist()
-    fitted.release()
     return fitted.models[LASSO], widths
 
 

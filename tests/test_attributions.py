@@ -33,6 +33,15 @@ def test_source_totals_are_predictions_less_the_base(spark, sf0001):
         assert abs(totals[r["Id"], r["SalePrice"]] - r["prediction_log"]) < 1e-9
 
 
+def test_attributions_are_taken_in_one_pass(spark, sf0001):
+    res = cv.cross_validate_linear(Workflow(spark, sf0001).cv_rows(), [Penalty.lasso(0.001)])
+    models = res.models[Penalty.lasso(0.001)]
+    rows = spark.createDataFrame(res.rows.limit(30).collect(), res.rows.schema)
+    for found in (cv.linear_attributions(rows, models), cv.source_attributions(rows, models, ["Id"])):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+        assert found.select("Id").distinct().count() == 30
+
+
 def test_a_level_missing_from_a_fold_can_be_stable(spark):
     rows = [(k, "zone_A", "zone", "A", 0.5) for k in (1, 2, 3, 4)] + [(k, "area", "area", None, float(k > 1)) for k in range(1, 6)]
     found = {r["feature"]: r for r in modelling.stability(spark.createDataFrame(rows, "fold int, feature string, source string, level string, coefficient double")).where("level = 'encoded'").collect()}

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tabreg.operators import cv
 from tabreg.operators.features import LinearRecipe, fit_linear_recipes, training_groups
-from tabreg.operators.fold_sums import fit_folds, score_penalties
+from tabreg.operators.fold_sums import TrainingSums, fit_folds, score_penalties, score_without
 from tabreg.operators.linear import LinearModel, Penalty, fit_by_group
+from tabreg.functions.exprs import drop_copies
 from tabreg.plans.context import Workflow
 from tabreg.spec import TableSpec
 
@@ -59,3 +60,27 @@ def test_batches_score_like_the_expression_in_a_short_plan(spark):
     assert np.allclose(sorted(map(tuple, cv.per_fold(rows, models, ["Id"]).collect())), sorted(map(tuple, own)))
     priced = scored.withColumn("price", F.exp("prediction_log")).where("price > 0 and price < 1e9")
     assert priced._jdf.queryExecution().optimizedPlan().toString().count("Detchd") == 0
+
+
+def test_variants_and_holdout_are_scored_from_the_sums(spark):
+    rng = np.random.default_rng(5)
+    # Level q stands in the holdout (fold 0) only.
+    rows = [(i, i % 6, float(rng.normal(12, 0.3)), float(rng.integers(0, 9)), float(rng.integers(100, 900)), "q" if i % 60 == 0 else "uvw"[i % 7 % 3]) for i in range(600)]
+    rows = spark.createDataFrame(rows, "Id long, fold int, _y double, a double, b double, d string").withColumn("SalePrice", F.exp("_y"))
+    spec, lasso = TableSpec(exclude=("fold",)), Penalty.lasso(0.001)
+    sums = TrainingSums.fit(rows, [F.col("fold")], spec, ["b"], 5)
+    for left_out in ((), ("a", "d")):
+        found, holdout_rmse = score_without(sums, lasso, left_out)
+        plain = cv.cross_validate_linear(rows.where("fold > 0").drop("_y"), [lasso], spec.without(left_out), ["b"])
+        expected = {r["fold"]: r["rmse_log"] for r in cv.fold_scores(plain.oof(lasso)).collect()}
+        assert {s.fold: (s.squared_error / s.rows) ** 0.5 for s in found} == pytest.approx(expected, rel=1e-7)
+        unseen = cv.score_fold_mean(rows.where("fold = 0"), plain.models[lasso], ["_y"])
+        assert holdout_rmse == pytest.approx(unseen.select(F.sqrt(F.avg((F.col("prediction_log") - F.col("_y")) ** 2))).first()[0], rel=1e-7)
+
+
+def test_only_rows_with_repeated_keys_are_shuffled(spark):
+    rows = [(i, "x") for i in range(50)] + [(3, "x"), (4, "y"), (None, "z"), (None, "z"), (None, None), (7, None), (7, None)]
+    rows = spark.createDataFrame(rows, "Id long, v string")
+    found = drop_copies(rows, "Id")
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.distinct().collect()))
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
