@@ -9,85 +9,107 @@ log price, per fold and pooled.
 random blocks of about ``block_rows`` rows (by a seeded hash) and ranks the
 rows of a block twice, by two different hashes.  The row with rank ``i``
 under the first order gives its value to the row with rank ``i`` under
-the second: a uniform random permutation within each block, found by an
-equi-join on ``(fold, repeat, block, rank)``.  Blocks are random subsets
-of the fold, so each row's donor is a random row of its fold; no block
-grows with the data, and no pair of rows is formed beyond the one donor.
+the second: a uniform random permutation within each block.  Blocks are
+random subsets of the fold, so each row's donor is a random row of its
+fold.  Rows are shuffled once, to their blocks, and paired there; pairs
+pass on to the scoring without being stored.
 
 *Scoring all features in one pass.*  A linear score is a sum of per-column
-contributions.  Shuffling feature ``f`` only changes the contributions
-that read ``f`` (its own, and those of categories it guards), so the
-permuted score is the base score minus those contributions plus the same
-contributions read with the donor's ``f``.  One projection gives the
-squared error of every (feature, repeat) for a row; a grouped sum gives
-the RMSE.
+shares.  Shuffling feature ``f`` only changes the shares that read ``f``
+(its own, and those of categories it guards), so the permuted score is the
+base score minus those shares plus the same shares read with the donor's
+``f``.  Each task adds up the squared errors of its pairs by feature and
+repeat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tabreg.operators.features import fill_structural_exprs, log1p_exprs
 from tabreg.operators.linear import LinearModel
 from tabreg.spec import DEFAULT_SEED
 
 
-def _h(*parts) -> F.Column:
-    return F.xxhash64(*parts)
-
-
 def donor_pairs(rows: DataFrame, columns: list[str], n_repeats: int, seed: int = DEFAULT_SEED,
-                block_rows: int = 4096, fold: str = "fold") -> DataFrame:
-    """Each row once per repeat, with ``d_<c>`` the values of its donor within the fold."""
-    rid = _h(*[F.col(c) for c in rows.columns])
+                block_rows: int = 4096, fold: str = "fold", keep: list[str] | None = None) -> DataFrame:
+    """Each row once per repeat, with ``d_<c>`` the values of its donor within the fold.
+
+    ``keep`` limits the row's own columns; it holds ``fold`` and ``columns``.
+    """
+    keep = keep or rows.columns
     sizes = [r["n"] for r in rows.groupBy(fold).agg(F.count(F.lit(1)).alias("n")).collect()]
     n_blocks = max(1, min(sizes, default=1) // block_rows)
-    rep = rows.withColumn("_rid", rid).withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(n_repeats))))
-    rep = rep.withColumn("_block", F.pmod(_h(F.lit(seed), F.lit("block"), F.col("repeat"), F.col("_rid")),
-                                          F.lit(n_blocks)))
-    part = Window.partitionBy(fold, "repeat", "_block")
-    rep = (rep.withColumn("_ra", F.row_number().over(part.orderBy(
-        _h(F.lit(seed), F.lit("donor"), F.col("repeat"), F.col("_rid")), "_rid")))
-        .withColumn("_rb", F.row_number().over(part.orderBy(
-            _h(F.lit(seed), F.lit("taker"), F.col("repeat"), F.col("_rid")), "_rid"))))
-    donors = rep.select(F.col(fold), "repeat", "_block", F.col("_ra").alias("_rank"),
-                        *[F.col(c).alias(f"d_{c}") for c in columns])
-    takers = rep.withColumnRenamed("_rb", "_rank").drop("_ra")
-    return takers.join(donors, [fold, "repeat", "_block", "_rank"])
+    drawn = lambda purpose: F.xxhash64(F.lit(seed), F.lit(purpose), F.col("repeat"), F.col("_rid"))
+    rep = rows.select(*keep, F.xxhash64(*rows.columns).alias("_rid"), F.explode(F.sequence(F.lit(1), F.lit(n_repeats))).alias("repeat"))
+    rep = rep.withColumns({"_block": F.pmod(drawn("block"), F.lit(n_blocks)), "_gives": drawn("donor"), "_takes": drawn("taker")})
+
+    def pair(block: pa.Table) -> pa.Table:
+        order = {name: np.lexsort((block["_rid"].to_numpy(), block[name].to_numpy())) for name in ("_gives", "_takes")}
+        donor = np.empty(block.num_rows, int)
+        donor[order["_takes"]] = order["_gives"]
+        given = block.select(columns).take(pa.array(donor))
+        return pa.table([*block.select([*keep, "repeat"]).columns, *given.columns], names=schema.names)
+
+    schema = StructType([*(rows.schema[c] for c in keep), StructField("repeat", IntegerType()),
+                         *(StructField(f"d_{c}", rows.schema[c].dataType) for c in columns)])
+    return rep.groupBy(fold, "repeat", "_block").applyInArrow(pair, schema)
+
+
+def columns_read(models: dict[int, LinearModel], features: list[str]) -> dict[str, list[str]]:
+    """For each feature, the source columns whose share of a model's score changes with it."""
+    live = set().union(*(m.nonzero_sources() for m in models.values()))
+    return {f: sorted(live & set().union(*(m.inputs_of(f) for m in models.values()))) for f in features}
 
 
 def permutation_errors(pairs: DataFrame, models: dict[int, LinearModel], features: list[str],
                        target_log: str = "_y", fold: str = "fold") -> DataFrame:
     """(fold, repeat, feature, sse, n) for every feature, plus feature '(baseline)'.
 
-    The base score and each contribution a shuffle can touch are computed
-    once per row; a feature's permuted score then only swaps its few
-    contributions, which keeps every generated expression small.
+    ``pairs`` need the donor's values only of features that a model reads.
     """
-    out = None
-    for k, m in sorted(models.items()):
-        live = m.nonzero_sources()
-        touched = {f: sorted(c for c in m.inputs_of(f) if c in live) for f in features}
-        needed = sorted({c for cs in touched.values() for c in cs})
-        own = m.contributions(only=set(needed))
-        rows = pairs.where(F.col(fold) == k)
-        first = rows.select(fold, "repeat", target_log, *[F.col(c) for c in rows.columns if c not in
-                                                          (fold, "repeat", target_log)],
-                            m.predict_expr().alias("_base"), *[own[c].alias(f"_own_{c}") for c in needed])
-        terms = [F.struct(F.lit("(baseline)").alias("feature"),
-                          ((F.col("_base") - F.col(target_log)) ** 2).alias("se"))]
-        for f in features:
-            pred = F.col("_base")
-            if touched[f]:
-                def resolve(name, f=f):
-                    return F.col(f"d_{f}") if name == f else F.col(name)
-                moved = m.contributions(resolve, only=set(touched[f]))
-                for c in touched[f]:
-                    pred = pred - F.col(f"_own_{c}") + moved[c]
-            terms.append(F.struct(F.lit(f).alias("feature"), ((pred - F.col(target_log)) ** 2).alias("se")))
-        part = first.select(fold, "repeat", F.inline(F.array(*terms)))
-        out = part if out is None else out.unionByName(part)
-    return out.groupBy(fold, "repeat", "feature").agg(F.sum("se").alias("sse"), F.count(F.lit(1)).alias("n"))
+    recipe = next(iter(models.values())).recipe
+    live = sorted(set().union(*(m.nonzero_sources() for m in models.values())))
+    moved = [(f, c) for f, changed in columns_read(models, features).items() for c in changed]
+
+    def source(c: str, col=F.col) -> Column:
+        raw = {**log1p_exprs([x for x in recipe.log1p if x == c], col), **fill_structural_exprs([r for r in recipe.rules if c in r.columns], col)}
+        return raw.get(c, col(c)).cast("double" if c in recipe.numeric else "string")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for k, model in models.items():
+                part = batch.filter(pc.equal(batch["_fold"], k))
+                if not part.num_rows:
+                    continue
+                own = {c: model.share(c, part[f"_own_{i}"]) for i, c in enumerate(live)}
+                off = model.intercept + sum(own.values()) - part["_target"].to_numpy()
+                change = {f: np.zeros(len(off)) for f in features}
+                for i, (f, c) in enumerate(moved):
+                    change[f] += model.share(c, part[f"_moved_{i}"]) - own[c]
+                errors = np.array([off, *(off + change[f] for f in features)]) ** 2
+                repeat = part["repeat"].to_numpy()
+                for r in np.unique(repeat):
+                    found = errors[:, repeat == r]
+                    sums[k, r] = sums.get((k, r), 0.0) + np.append(found.sum(axis=1), found.shape[1])
+        for (k, r), found in sums.items():
+            n = len(features) + 1
+            yield pa.record_batch([pa.array([k] * n, pa.int32()), pa.array([r] * n, pa.int32()), pa.array(["(baseline)", *features]), pa.array(found[:-1]),
+                                   pa.array([int(found[-1])] * n)], names=["fold", "repeat", "feature", "sse", "n"])
+
+    given = lambda f: lambda name: F.col(f"d_{f}" if name == f else name)
+    read = pairs.select(F.col(fold).cast("int").alias("_fold"), "repeat", F.col(target_log).alias("_target"), *(source(c).alias(f"_own_{i}") for i, c in enumerate(live)),
+                        *(source(c, given(f)).alias(f"_moved_{i}") for i, (f, c) in enumerate(moved)))
+    found = read.mapInArrow(add_up, "fold int, repeat int, feature string, sse double, n long").withColumnRenamed("fold", fold)
+    return found.groupBy(fold, "repeat", "feature").agg(F.sum("sse").alias("sse"), F.sum("n").alias("n"))
 
 
 def importance_table(errors: DataFrame, fold: str = "fold") -> DataFrame:

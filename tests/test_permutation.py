@@ -38,3 +38,13 @@ def test_donors_are_a_permutation_within_each_fold(spark):
         got = sorted((r["fold"], r["d_x"]) for r in pairs if r["repeat"] == rep)
         own = sorted((r["fold"], r["x"]) for r in pairs if r["repeat"] == rep)
         assert got == own
+
+
+def test_pairs_are_made_and_scored_with_one_shuffle_of_the_rows(spark):
+    df = spark.range(1, 41).select(F.col("id").alias("Id"), (F.col("id") % 2 + 1).cast("int").alias("fold"), (F.col("id") * 1.5).alias("x"), F.lit(1.0).alias("_y"))
+    recipe = LinearRecipe(["x"], [], [], {"x": 0.0}, {"x": (0.0, 1.0)}, {}, {}, ())
+    models = {k: LinearModel(recipe, 0.0, np.array([1.0])) for k in (1, 2)}
+    errors = explain.permutation_errors(explain.donor_pairs(df, ["x"], 3), models, ["x"])
+    plan = errors._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Window" not in plan and "Union" not in plan
+    assert errors.count() == 2 * 3 * 2
